@@ -53,9 +53,15 @@ def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _type_name(dtype) -> str:
+    """SQL type name; a timestamp is ``timestamp`` with or without a time zone."""
+    name = dtype.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def column_types(df: DataFrame) -> DataFrame:
     """(column_name, position, data_type) from the declared schema only."""
-    rows = [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    rows = [(f.name, i + 1, _type_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(rows, "column_name string, position int, data_type string")
 
 
@@ -169,3 +175,24 @@ def approx_quartiles(df: DataFrame, value: Column, accuracy: int = 10000) -> Dat
     return agg.select(
         "count", "min", F.get("__q", 0).alias("p25"), F.get("__q", 1).alias("p50"), F.get("__q", 2).alias("p75"), "max"
     )
+
+
+def conflicting_keys(df: DataFrame, key: str, columns: Sequence[str], order: str) -> DataFrame:
+    """Keys held by rows that are not all equal in ``columns``: rows, distinct
+    variants and the lowest ``order``.
+
+    Two map-side-combined aggregations: first per (key, variant), then per
+    key, so a hot key arrives at its reducer as one row per variant.
+    """
+    variant = F.struct(*[F.col(c) for c in columns]).alias("__variant")
+    per_variant = df.groupBy(F.col(key), variant).agg(
+        F.count(F.lit(1)).alias("__rows"), F.min(order).alias("__first")
+    )
+    per_key = per_variant.groupBy(key).agg(
+        F.sum("__rows").alias("rows"),
+        F.count(F.lit(1)).alias("variants"),
+        F.min("__first").alias("winner_load_id"),
+    )
+    return per_key.where(F.col("variants") > 1).select(
+        key, F.col("rows").cast("bigint"), F.col("variants").cast("bigint"), "winner_load_id"
+    )

@@ -71,13 +71,17 @@ def refresh_counts(spark: SparkSession, version: str) -> DataFrame:
     )
 
 
-def final_dataset(employees: DataFrame, departments: DataFrame, sales: DataFrame, support: DataFrame) -> DataFrame:
-    """The wide employee dataset with a position 1..n by employee id."""
-    wide = denormalize(
+def wide_rows(employees: DataFrame, departments: DataFrame, sales: DataFrame, support: DataFrame) -> DataFrame:
+    """Employees joined to their department name and both measures."""
+    return denormalize(
         employees, departments, [(sales, "total_sales"), (support, "support_rating")],
         columns=WIDE_COLUMNS,
     ).withColumn("employee_id", F.col("employee_id").cast("int"))
-    return number_rows(wide, ["employee_id"], name="position")
+
+
+def final_dataset(employees: DataFrame, departments: DataFrame, sales: DataFrame, support: DataFrame) -> DataFrame:
+    """The wide employee dataset with a position 1..n by employee id."""
+    return number_rows(wide_rows(employees, departments, sales, support), ["employee_id"], name="position")
 
 
 def export_final_dataset(numbered: DataFrame, path: str, compat: bool = False) -> int:
@@ -135,27 +139,37 @@ def employee_elt(spark: SparkSession, feed: DataFrame, dest: str, spec: FeedSpec
     return numbered
 
 
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def incremental_insert(
     spark: SparkSession, target_root: str, batch: DataFrame, key: str, initial: DataFrame | None = None,
 ) -> DataFrame:
     """Append the batch rows whose key is new to the target table.
 
     The target is a folder of append-only batch folders. Existing keys are
-    never touched, and a rerun after a stop inserts only keys still missing,
-    so nothing is duplicated or lost. Returns the target with ``new_row``.
+    never touched; batch columns the target lacks are dropped and target
+    columns the batch lacks are NULL. A rerun after a stop inserts only keys
+    still missing, so nothing is duplicated or lost; a stopped write leaves
+    only hidden temporary files, which readers skip. Returns the target with
+    ``new_row``.
     """
     root = target_root.rstrip("/")
-    try:
-        spark.read.parquet(root).limit(1).collect()
-        has_target = True
-    except Exception:
-        has_target = False
-    if not has_target:
+    if not _table_exists(spark, root):
         if initial is None:
             raise FileNotFoundError(f"no target table at {root}")
         initial.write.mode("errorifexists").parquet(f"{root}/batch=initial")
     target = spark.read.parquet(root)
-    new = insert_new_keys(target.drop("batch"), batch, [key])
+    fields = [f for f in target.schema.fields if f.name != "batch"]
+    aligned = batch.select(*[
+        (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields
+    ])
+    new = insert_new_keys(target.select(*[f.name for f in fields]), aligned, [key])
     from tablewright.sources.workspace import new_version_name
 
     new.write.mode("errorifexists").parquet(f"{root}/batch={new_version_name()}")
