@@ -114,3 +114,20 @@ def conflicting_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw keys whose rows disagree: row count, distinct variants, winning row."""
     m = _marked(spark, data_dir).where(F.col(S.key).isNotNull())
     return profile.conflicting_keys(m, S.key, S.columns, S.order)
+
+
+def audit_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw numbers too large for their staging type: one row per row and
+    column, with the raw text. Integers truncate toward zero into int; money
+    rounds to cents into decimal(12,2)."""
+    from tablewright.functions.numbers import int_overflow, money_overflow
+
+    raw = _marked(spark, data_dir)
+    rules = {c: int_overflow(to_number(c)) for c in S.ints}
+    rules.update({c: money_overflow(to_number(c)) for c in S.money})
+    hits = F.array_compact(F.array(*[
+        F.when(rule, F.struct(F.lit(c).alias("rule"), F.col(c).alias("value"))) for c, rule in rules.items()
+    ]))
+    return raw.select(F.col(S.order).cast("bigint").alias("row_key"), F.explode(hits).alias("__hit")).select(
+        "row_key", "__hit.rule", "__hit.value"
+    )

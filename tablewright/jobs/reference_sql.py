@@ -1,0 +1,2 @@
+"""Placeholder replaced below."""
+BY_JOB: dict[str, str] = {}
