@@ -114,3 +114,31 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staging audits in one violation table; empty when every constraint holds."""
     return all_audits(published(spark, data_dir))
+
+
+# What some of the audits above return, stated in SQL over the published tables.
+
+AUDIT_PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'primary_key_repeat' AS rule, CAST({k} AS BIGINT) AS row_key, "
+    f"count(*) AS rows FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1 UNION ALL "
+    f"SELECT '{t}', 'primary_key_null', CAST(NULL AS BIGINT), 1 FROM {t} WHERE {k} IS NULL"
+    for t, k in TABLE_KEYS.items()
+)
+
+AUDIT_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'not_null:{col}' AS rule, CAST({TABLE_KEYS[t]} AS BIGINT) AS row_key "
+    f"FROM {t} WHERE {col} IS NULL"
+    for t, col in NOT_NULL
+)
+
+AUDIT_UNIQUE_NAMES_SQL = (
+    f"SELECT department_name, count(*) AS rows FROM {DEPT_DIM} WHERE department_name IS NOT NULL "
+    "GROUP BY department_name HAVING count(*) > 1"
+)
+
+AUDIT_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{child}' AS table_name, '{rule}' AS rule, CAST(c.employee_id AS BIGINT) AS row_key, "
+    f"CAST(c.{col} AS BIGINT) AS missing_ref FROM {child} c WHERE c.{col} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+    for child, col, parent, pcol, rule in REFERENCES
+)

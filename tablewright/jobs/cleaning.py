@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import parse_date
 from tablewright.functions.numbers import round_money, to_number, truncate_int
 from tablewright.functions.text import strip_space, title_case
+from tablewright.jobs import _sql
 from tablewright.jobs._io import feed
 from tablewright.operators.filters import (
     allowlist_filter,
@@ -128,3 +129,28 @@ def typed_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed keys reached from two or more distinct raw key texts."""
     return collisions(cleaning.clean_records(feed(spark, data_dir)))
+
+
+# What some of the jobs above return, stated in SQL over the raw table.
+
+NULL_TOKEN_MARKING_SQL = f"SELECT load_id, {_sql.FIELDS} FROM ({_sql.MARKED_FEED})"
+
+EXACT_DUPLICATE_REMOVAL_SQL = (
+    f"SELECT load_id, {_sql.FIELDS} FROM ({_sql.MARKED_FEED}) "
+    f"QUALIFY row_number() OVER (PARTITION BY {_sql.FIELDS} ORDER BY load_id) = 1"
+)
+
+FIRST_ROW_PER_RAW_KEY_SQL = (
+    f"SELECT load_id, {_sql.FIELDS} FROM ({_sql.MARKED_FEED}) "
+    "QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY load_id) = 1"
+)
+
+DEPARTMENT_ALLOWLIST_FILTER_SQL = (
+    f"SELECT load_id, {_sql.FIELDS} FROM hr_feed WHERE department IN ("
+    + ", ".join(f"'{d}'" for d in S.allowed) + ")"
+)
+
+REQUIRED_FIELDS_FILTER_SQL = (
+    f"SELECT load_id, {_sql.FIELDS} FROM ({_sql.MARKED_FEED}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in S.required)
+)

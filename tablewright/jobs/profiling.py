@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_date
 from tablewright.functions.numbers import to_number
+from tablewright.jobs import _sql
 from tablewright.jobs._io import feed
 from tablewright.operators import profile
 from tablewright.operators.quantiles import summary_stats
@@ -131,3 +132,62 @@ def audit_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(F.col(S.order).cast("bigint").alias("row_key"), F.explode(hits).alias("__hit")).select(
         "row_key", "__hit.rule", "__hit.value"
     )
+
+
+# What some of the jobs above return, stated in SQL over the raw table.
+
+PROFILE_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, {len(S.columns) + 1} AS columns FROM hr_feed"
+
+NULL_COUNTS_SQL = f"WITH m AS ({_sql.MARKED_FEED}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) FILTER (WHERE {c} IS NULL) AS missing FROM m"
+    for i, c in enumerate(S.columns)
+)
+
+NULL_COUNTS_BY_FILE_SQL = f"WITH m AS ({_sql.MARKED_FEED}) " + " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS missing FROM m GROUP BY source_file"
+    for c in S.columns
+)
+
+DUPLICATE_ROW_COUNT_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}) SELECT (SELECT count(*) FROM m) - "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {_sql.FIELDS} FROM m)) AS duplicates"
+)
+
+DUPLICATE_KEY_COUNT_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}) SELECT (SELECT count(*) FROM m) - "
+    "(SELECT count(*) FROM (SELECT DISTINCT employee_id FROM m)) AS duplicates"
+)
+
+FIRST_ROWS_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY load_id) AS INT) AS position, load_id, {_sql.FIELDS} "
+    "FROM hr_feed ORDER BY load_id LIMIT 5"
+)
+
+FIRST_DATE_STRINGS_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}), f AS (SELECT date_of_joining AS value, min(load_id) AS first_load_id "
+    "FROM m GROUP BY date_of_joining) SELECT CAST(row_number() OVER (ORDER BY first_load_id) AS INT) AS position, "
+    "value, first_load_id FROM f ORDER BY first_load_id LIMIT 20"
+)
+
+RATING_VALUE_COUNTS_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}), c AS ("
+    "SELECT 'performance_rating' AS column_name, performance_rating AS value, count(*) AS count FROM m "
+    "WHERE performance_rating IS NOT NULL GROUP BY 2 UNION ALL "
+    "SELECT 'support_rating', support_rating, count(*) FROM m WHERE support_rating IS NOT NULL GROUP BY 2) "
+    "SELECT column_name, value, count, CAST(row_number() OVER (PARTITION BY column_name "
+    "ORDER BY count DESC, value) AS INT) AS position FROM c"
+)
+
+NON_NUMERIC_COUNT_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}) SELECT count(*) FILTER (WHERE ({_sql.number('salary')}) IS NULL) "
+    "AS non_numeric FROM m"
+)
+
+MISPLACED_MEASURE_COUNTS_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}) "
+    "SELECT 'total_sales' AS measure, total_sales AS value, count(*) AS count FROM m "
+    "WHERE department IS DISTINCT FROM 'Sales' AND total_sales IS NOT NULL GROUP BY 2 UNION ALL "
+    "SELECT 'support_rating', support_rating, count(*) FROM m "
+    "WHERE department IS DISTINCT FROM 'Support' AND support_rating IS NOT NULL GROUP BY 2"
+)
