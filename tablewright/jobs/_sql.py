@@ -32,3 +32,22 @@ PLAIN_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def number(column: str) -> str:
     return f"CASE WHEN regexp_matches({column}, '{PLAIN_NUMBER}') THEN TRY_CAST(trim({column}) AS DOUBLE) END"
+
+
+# Leading or trailing Unicode white space, as the white-space property counts
+# it: ASCII white space, next line, and the space, line and paragraph separators.
+EDGE_SPACE = r"^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$"
+
+
+def stripped(column: str) -> str:
+    return f"regexp_replace({column}, '{EDGE_SPACE}', '', 'g')"
+
+
+# The wide employee dataset over the published tables, without positions.
+WIDE_ROWS = (
+    "SELECT CAST(s.employee_id AS INTEGER) AS employee_id, s.name, s.age, d.department_name AS department, "
+    "s.date_of_joining, s.years_of_experience, s.country, s.salary, s.performance_rating, "
+    "f.total_sales, p.support_rating FROM staff s JOIN dept_dim d ON s.department_id = d.department_id "
+    "LEFT JOIN sales_figures f ON f.employee_id = s.employee_id "
+    "LEFT JOIN support_scores p ON p.employee_id = s.employee_id"
+)

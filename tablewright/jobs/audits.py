@@ -142,3 +142,19 @@ AUDIT_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
     for child, col, parent, pcol, rule in REFERENCES
 )
+
+# Each range rule as (table, rule, failing condition); NULL values pass.
+_RANGE_FAILS = (
+    ("staff", "age_range", "NOT (age > 0 AND age < 100)"),
+    ("staff", "experience_range", "years_of_experience < 0"),
+    ("staff", "salary_range", "salary < 0"),
+    ("staff", "rating_range", "NOT (performance_rating BETWEEN 1 AND 5)"),
+    ("sales_figures", "sales_range", "total_sales < 0"),
+    ("support_scores", "rating_range", "NOT (support_rating BETWEEN 1 AND 5)"),
+)
+
+AUDIT_RANGE_CHECKS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{rule}' AS rule, CAST(employee_id AS BIGINT) AS row_key FROM {t} "
+    f"WHERE coalesce({fails}, false)"
+    for t, rule, fails in _RANGE_FAILS
+)

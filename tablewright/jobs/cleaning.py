@@ -154,3 +154,15 @@ REQUIRED_FIELDS_FILTER_SQL = (
     f"SELECT load_id, {_sql.FIELDS} FROM ({_sql.MARKED_FEED}) WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in S.required)
 )
+
+NUMERIC_COERCION_SQL = (
+    "SELECT load_id, " + ", ".join(f"{_sql.number(c)} AS {c}" for c in S.numeric if c != S.key)
+    + f", {_sql.number(S.key)} AS {S.key} FROM hr_feed"
+)
+
+TRUNCATE_TO_INT_SQL = "SELECT load_id, " + ", ".join(
+    f"TRY_CAST(trunc({_sql.number(c)}) AS INTEGER) AS {c}"
+    for c in ("age", "years_of_experience", "performance_rating", "support_rating")
+) + " FROM hr_feed"
+
+WHITESPACE_STRIP_SQL = f"SELECT load_id, {_sql.stripped('country')} AS country FROM ({_sql.MARKED_FEED})"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs import _sql
 from tablewright.jobs._io import DEPT_DIM, SALES, STAFF, SUPPORT, feed, lines, published
 from tablewright.operators.quantiles import summary_stats
 from tablewright.plans import load
@@ -151,3 +152,12 @@ def incremental_staff_load(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = load.staff_batch(feed(spark, data_dir), t[DEPT_DIM])
     target = f"{new_run_dir(spark, 'incremental_staff_load')}/staff"
     return load.incremental_insert(spark, target, batch, "employee_id", initial=t[STAFF])
+
+
+# What some of the jobs above return, stated in SQL over the published tables.
+
+HEADCOUNT_BY_DEPARTMENT_SQL = (
+    f"SELECT department, count(*) AS rows, count(DISTINCT employee_id) AS employees, "
+    f"count(total_sales) AS with_sales, count(support_rating) AS with_support FROM ({_sql.WIDE_ROWS}) "
+    "GROUP BY department"
+)

@@ -191,3 +191,25 @@ MISPLACED_MEASURE_COUNTS_SQL = (
     "SELECT 'support_rating', support_rating, count(*) FROM m "
     "WHERE department IS DISTINCT FROM 'Support' AND support_rating IS NOT NULL GROUP BY 2"
 )
+
+FIRST_SEEN_DISTINCT_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}), f AS ("
+    "SELECT 'department' AS column_name, department AS value, min(load_id) AS first_load_id FROM m GROUP BY 2 "
+    "UNION ALL SELECT 'country', country, min(load_id) FROM m GROUP BY 2) "
+    "SELECT column_name, value, first_load_id, CAST(row_number() OVER (PARTITION BY column_name "
+    "ORDER BY first_load_id) AS INT) AS position FROM f"
+)
+
+CONFLICTING_KEY_REPORT_SQL = (
+    f"WITH m AS ({_sql.MARKED_FEED}), v AS (SELECT {_sql.FIELDS}, count(*) AS n, min(load_id) AS first "
+    f"FROM m WHERE employee_id IS NOT NULL GROUP BY {_sql.FIELDS}) "
+    "SELECT employee_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS variants, min(first) AS winner_load_id "
+    "FROM v GROUP BY employee_id HAVING count(*) > 1"
+)
+
+SALARY_SUMMARY_SQL = (
+    f"WITH x AS (SELECT {_sql.number('salary')} AS v FROM ({_sql.MARKED_FEED})) "
+    "SELECT count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    "quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, "
+    "max(v) AS max FROM x"
+)

@@ -36,6 +36,11 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""

@@ -14,7 +14,7 @@ import os
 import duckdb
 import pytest
 
-from tablewright.jobs import audits, cleaning, profiling
+from tablewright.jobs import audits, cleaning, loading, profiling
 
 TABLES = ("hr_feed", "hr_feed_lines", "dept_dim", "staff", "sales_figures", "support_scores")
 
@@ -23,6 +23,14 @@ CASES = {
     "audit_not_null": (audits.audit_not_null, audits.AUDIT_NOT_NULL_SQL),
     "audit_unique_names": (audits.audit_unique_names, audits.AUDIT_UNIQUE_NAMES_SQL),
     "audit_foreign_keys": (audits.audit_foreign_keys, audits.AUDIT_FOREIGN_KEYS_SQL),
+    "audit_range_checks": (audits.audit_range_checks, audits.AUDIT_RANGE_CHECKS_SQL),
+    "headcount_by_department": (loading.headcount_by_department, loading.HEADCOUNT_BY_DEPARTMENT_SQL),
+    "numeric_coercion": (cleaning.numeric_coercion, cleaning.NUMERIC_COERCION_SQL),
+    "truncate_to_int": (cleaning.truncate_to_int, cleaning.TRUNCATE_TO_INT_SQL),
+    "whitespace_strip": (cleaning.whitespace_strip, cleaning.WHITESPACE_STRIP_SQL),
+    "first_seen_distinct": (profiling.first_seen_distinct, profiling.FIRST_SEEN_DISTINCT_SQL),
+    "conflicting_key_report": (profiling.conflicting_key_report, profiling.CONFLICTING_KEY_REPORT_SQL),
+    "salary_summary": (profiling.salary_summary, profiling.SALARY_SUMMARY_SQL),
     "null_token_marking": (cleaning.null_token_marking, cleaning.NULL_TOKEN_MARKING_SQL),
     "exact_duplicate_removal": (cleaning.exact_duplicate_removal, cleaning.EXACT_DUPLICATE_REMOVAL_SQL),
     "first_row_per_raw_key": (cleaning.first_row_per_raw_key, cleaning.FIRST_ROW_PER_RAW_KEY_SQL),
@@ -69,7 +77,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "mid_dir"])
 def test_job_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
