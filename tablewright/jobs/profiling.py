@@ -13,6 +13,7 @@ from tablewright.jobs import _sql
 from tablewright.jobs._io import feed
 from tablewright.operators import profile
 from tablewright.operators.quantiles import summary_stats
+from tablewright.plans import report
 from tablewright.plans.cleaning import mark_feed
 from tablewright.spec import EMPLOYEE_SPEC as S
 
@@ -134,6 +135,13 @@ def audit_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profiling answer about the raw feed as one (section, item, value)
+    table: shape, missing values, duplicates, types, first rows, first-seen
+    departments and countries, first date texts, rating frequencies, salary
+    summary, non-numeric salaries and misplaced measures."""
+    return report.quality_report(feed(spark, data_dir))
+
 # What some of the jobs above return, stated in SQL over the raw table.
 
 PROFILE_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, {len(S.columns) + 1} AS columns FROM hr_feed"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import to_number
 from tablewright.operators import profile
 from tablewright.operators.audit import union_all
-from tablewright.operators.quantiles import summary_stats
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.plans.cleaning import mark_feed
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
 
@@ -28,11 +28,27 @@ def quality_report(raw: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     summary, non-numeric salaries and misplaced measures."""
     m = mark_feed(raw, spec)
     cols = [spec.order, *spec.columns]
-    parts = []
-    shape = profile.profile_shape(m, cols)
-    parts.append(_section(shape, "shape", F.lit("rows"), "rows"))
-    parts.append(_section(shape, "shape", F.lit("columns"), "columns"))
-    parts.append(_section(profile.missing_counts(m, spec.columns), "missing", "column_name", "missing"))
+    salary = to_number("salary")
+    # Shape, missing counts, non-numeric salaries and the salary moments share
+    # one scan and one global aggregate.
+    once = m.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__miss_{c}") for c in spec.columns],
+        F.count_if(salary.isNull()).alias("__non_numeric"),
+        F.count(salary).alias("count"),
+        F.avg(salary).alias("mean"),
+        F.stddev_samp(salary).alias("std"),
+        F.min(salary).alias("min"),
+        F.max(salary).alias("max"),
+    )
+    parts = [
+        _section(once, "shape", F.lit("rows"), "__rows"),
+        _section(once, "shape", F.lit("columns"), F.lit(len(cols))),
+    ]
+    missing = once.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__miss_{c}").alias("missing")) for c in spec.columns
+    ])))
+    parts.append(_section(missing, "missing", "column_name", "missing"))
     parts.append(_section(profile.duplicate_count(m, spec.columns), "duplicate_rows", F.lit("rows"), "duplicates"))
     parts.append(_section(profile.duplicate_count(m, [spec.key]), "duplicate_keys", F.lit(spec.key), "duplicates"))
     types = profile.column_types(raw.select(*cols))
@@ -46,11 +62,14 @@ def quality_report(raw: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     parts.append(_section(dates, "first_dates", "position", F.coalesce(F.col("value"), F.lit("<NULL>"))))
     ratings = profile.value_counts(m, ["performance_rating", "support_rating"])
     parts.append(_section(ratings, "rating_counts", F.concat_ws(":", "column_name", "value"), "count"))
-    num = m.select(spec.order, to_number("salary").alias("salary"))
-    stats = summary_stats(num, "salary", tiebreak=spec.order)
-    for c in ("count", "mean", "std", "min", "p25", "p50", "p75", "max"):
-        parts.append(_section(stats, "salary_summary", F.lit(c), c))
-    parts.append(_section(profile.non_numeric_count(m, "salary"), "non_numeric_salary", F.lit("salary"), "non_numeric"))
+    quart = exact_quantiles(m.select(spec.order, salary.alias("salary")), "salary",
+                            {"p25": 0.25, "p50": 0.5, "p75": 0.75}, tiebreak=spec.order)
+    for c in ("count", "mean", "std", "min"):
+        parts.append(_section(once, "salary_summary", F.lit(c), c))
+    for c in ("p25", "p50", "p75"):
+        parts.append(_section(quart, "salary_summary", F.lit(c), c))
+    parts.append(_section(once, "salary_summary", F.lit("max"), "max"))
+    parts.append(_section(once, "non_numeric_salary", F.lit("salary"), "__non_numeric"))
     routes = [(v, measure) for v, _t, measure in spec.routes]
     mis = profile.misplaced_measures(m, spec.category, routes)
     parts.append(_section(mis, "misplaced_measures", F.concat_ws(":", "measure", "value"), "count"))
