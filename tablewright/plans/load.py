@@ -16,6 +16,7 @@ from tablewright.plans.cleaning import clean_records
 from tablewright.plans.publish import manifest_of, publish_version, read_published
 from tablewright.plans.staging import EMPLOYEE_COLUMNS, normalize, quarantine_rows, typed_rows, winners
 from tablewright.sources.csv_lines import feed_records
+from tablewright.sources.workspace import checkpoint_root
 from tablewright.sources.csv_sink import integers_with_nulls_as_double, write_sorted_csv
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
 
@@ -57,7 +58,12 @@ def staging_refresh(
 ) -> str:
     """Build the four staging tables from the raw table and publish them,
     with the quarantined rows, as one version. Returns the version path."""
-    typed = typed_rows(clean_records(raw, spec, compat=compat), spec)
+    # Every staging table and the quarantine derive from the typed rows; they
+    # are computed once and frozen in the shared checkpoint folder, so the
+    # dedup shuffle is not repeated per table and a lost executor does not
+    # force the cleaning chain to rerun.
+    checkpoint_root(spark)
+    typed = typed_rows(clean_records(raw, spec, compat=compat), spec).checkpoint(eager=True)
     tables = normalize(typed, spec, compat=compat)
     out = dict(tables.published())
     out["quarantine"] = quarantine_rows(typed, raw, spec)

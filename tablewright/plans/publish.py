@@ -9,7 +9,7 @@ writes a new complete version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources.workspace import new_version_name
@@ -18,16 +18,20 @@ MANIFEST = "_manifest"
 
 
 def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], extra: dict | None = None) -> str:
-    """Write ``tables`` under a new version of ``root``; return the version path."""
+    """Write ``tables`` under a new version of ``root``; return the version path.
+
+    Row counts are observed while each table is written (one pass per table,
+    no re-read); the manifest, one row per table, is written last.
+    """
     version = f"{root.rstrip('/')}/{new_version_name()}"
+    counts = []
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{version}/{name}")
-    counts = [spark.read.parquet(f"{version}/{name}").groupBy().count().select(
-        F.lit(name).alias("table_name"), F.col("count").alias("row_count")) for name in tables]
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    manifest = manifest.withColumn("version", F.lit(version))
+        seen = Observation(f"publish_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{version}/{name}")
+        counts.append((name, int(seen.get["rows"])))
+    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
+        "version", F.lit(version)
+    )
     for k, v in (extra or {}).items():
         manifest = manifest.withColumn(k, F.lit(v))
     manifest.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
