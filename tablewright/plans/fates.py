@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.dedup import drop_exact_duplicates
-from tablewright.plans.cleaning import first_row_per_raw_key, mark_feed, repair, feed_fields
+from tablewright.plans.cleaning import feed_fields, first_row_per_raw_key, mark_feed, repair, validated
 from tablewright.plans.staging import typed_rows, winners
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
 
@@ -53,23 +53,36 @@ def row_fate(feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
 def cleaning_funnel(feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     """Rows left after each stage, from loading to publishing.
 
-    Computed from the per-row fates, so the counts agree with them by
-    construction: one group count over the fate column.
+    Each count is an aggregate, with no per-row join: exact copies leave as
+    many rows as there are distinct field combinations, key dedup leaves one
+    row per raw key (an exact copy always shares its key with an earlier row),
+    the two filters count the surviving first rows, and publishing counts the
+    typed-key winners. The three aggregates share the key grouping's shuffle.
     """
-    counts = row_fate(feed, spec).groupBy("fate").agg(F.count(F.lit(1)).alias("n"))
-    wide = counts.agg(
-        F.sum("n").alias("loaded"),
-        *[F.coalesce(F.sum(F.when(F.col("fate") == f, F.col("n"))), F.lit(0)).alias(f)
-          for f in ("exact_duplicate", "duplicate_key", "invalid_department", "missing_required", "published")],
+    marked = mark_feed(feed, spec)
+    fields = feed_fields(marked, spec)
+    head = fields.agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count_distinct(F.struct(*[F.col(c) for c in spec.columns])).alias("exact_dedup"),
     )
-    exact = F.col("loaded") - F.col("exact_duplicate")
-    key = exact - F.col("duplicate_key")
-    dept = key - F.col("invalid_department")
-    req = dept - F.col("missing_required")
-    values = [F.col("loaded"), exact, key, dept, req, F.col("published")]
-    return wide.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(s).alias("stage"), F.lit(i + 1).alias("position"), v.cast("bigint").alias("rows"))
-            for i, (s, v) in enumerate(zip(FUNNEL_STAGES, values))
-        ]))
+    key_first = first_row_per_raw_key(marked, spec)
+    cat_ok = F.coalesce(F.col(spec.category).isin(list(spec.allowed)), F.lit(False))
+    req_ok = F.lit(True)
+    for c in spec.required:
+        req_ok = req_ok & F.col(c).isNotNull()
+    mid = key_first.agg(
+        F.count(F.lit(1)).alias("key_dedup"),
+        F.count_if(cat_ok).alias("department_valid"),
+        F.count_if(cat_ok & req_ok).alias("required_present"),
     )
+    published = winners(typed_rows(repair(validated(key_first, spec), spec), spec), spec)
+    tail = published.agg(F.count(F.lit(1)).alias("published"))
+    parts = [
+        part.select(F.inline(F.array(*[
+            F.struct(F.lit(stage).alias("stage"), F.col(stage).cast("bigint").alias("rows")) for stage in part.columns
+        ])))
+        for part in (head, mid, tail)
+    ]
+    stages = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("stage", F.array_position(stages, F.col("stage")).cast("int").alias("position"), "rows")
