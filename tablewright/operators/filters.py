@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 
 def allowlist_filter(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
-    """Rows whose value is exactly one of ``allowed``; NULL is dropped."""
-    return df.where(F.coalesce(F.col(column).isin(list(allowed)), F.lit(False)))
+    """Rows whose value is exactly one of ``allowed``; NULL is dropped.
+
+    A plain IN predicate (NULL counts as false in a filter), so Spark can push
+    it into the Parquet scan."""
+    return df.where(F.col(column).isin(list(allowed)))
 
 
 def required_filter(df: DataFrame, columns: Sequence[str]) -> DataFrame:
