@@ -166,3 +166,10 @@ TRUNCATE_TO_INT_SQL = "SELECT load_id, " + ", ".join(
 ) + " FROM hr_feed"
 
 WHITESPACE_STRIP_SQL = f"SELECT load_id, {_sql.stripped('country')} AS country FROM ({_sql.MARKED_FEED})"
+
+TYPED_KEY_COLLISIONS_SQL = (
+    f"WITH t AS ({_sql.TYPED}), r AS (SELECT employee_id, raw_id, min(load_id) AS first FROM t "
+    "WHERE employee_id IS NOT NULL GROUP BY employee_id, raw_id) "
+    "SELECT employee_id, list(raw_id ORDER BY first) AS raw_ids, min(first) AS winner_load_id "
+    "FROM r GROUP BY employee_id HAVING count(*) > 1"
+)

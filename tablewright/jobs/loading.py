@@ -161,3 +161,16 @@ HEADCOUNT_BY_DEPARTMENT_SQL = (
     f"count(total_sales) AS with_sales, count(support_rating) AS with_support FROM ({_sql.WIDE_ROWS}) "
     "GROUP BY department"
 )
+
+STAGING_DEPARTMENTS_SQL = (
+    f"WITH a AS (SELECT department, min(load_id) AS first FROM ({_sql.TYPED}) WHERE accepted GROUP BY department) "
+    "SELECT CAST(row_number() OVER (ORDER BY first) AS INTEGER) AS department_id, department AS department_name FROM a"
+)
+
+STAGING_SALES_METRICS_SQL = (
+    f"SELECT employee_id, sales AS total_sales FROM ({_sql.WINNERS}) WHERE department = 'Sales'"
+)
+
+STAGING_SUPPORT_METRICS_SQL = (
+    f"SELECT employee_id, support AS support_rating FROM ({_sql.WINNERS}) WHERE department = 'Support'"
+)

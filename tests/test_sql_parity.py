@@ -26,6 +26,10 @@ CASES = {
     "audit_range_checks": (audits.audit_range_checks, audits.AUDIT_RANGE_CHECKS_SQL),
     "headcount_by_department": (loading.headcount_by_department, loading.HEADCOUNT_BY_DEPARTMENT_SQL),
     "numeric_coercion": (cleaning.numeric_coercion, cleaning.NUMERIC_COERCION_SQL),
+    "typed_key_collisions": (cleaning.typed_key_collisions, cleaning.TYPED_KEY_COLLISIONS_SQL),
+    "staging_departments": (loading.staging_departments, loading.STAGING_DEPARTMENTS_SQL),
+    "staging_sales_metrics": (loading.staging_sales_metrics, loading.STAGING_SALES_METRICS_SQL),
+    "staging_support_metrics": (loading.staging_support_metrics, loading.STAGING_SUPPORT_METRICS_SQL),
     "truncate_to_int": (cleaning.truncate_to_int, cleaning.TRUNCATE_TO_INT_SQL),
     "whitespace_strip": (cleaning.whitespace_strip, cleaning.WHITESPACE_STRIP_SQL),
     "first_seen_distinct": (profiling.first_seen_distinct, profiling.FIRST_SEEN_DISTINCT_SQL),
