@@ -11,6 +11,11 @@ so it is small and bounded by the partition count.
 The tagged slices are checkpointed to the session's reliable checkpoint
 folder, so the counts and the numbers are read from the same frozen slices
 even if executors are lost and work is recomputed.
+
+Inputs known to be small, such as one row per distinct value of a column, can
+name a bound: when a bounded count shows at most that many rows, a plain
+``row_number()`` window numbers them, which needs no sampling, checkpoint or
+join. Above the bound the distributed path runs.
 """
 
 from __future__ import annotations
@@ -38,12 +43,17 @@ def number_rows(
     partition_by: Sequence[str] = (),
     name: str = "position",
     num_partitions: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..n in ``order`` within each ``partition_by`` group.
 
     Ties in ``order`` are numbered in an arbitrary order; give a unique order
-    (add a key column) when the numbers must be reproducible.
+    (add a key column) when the numbers must be reproducible. ``small_rows``
+    enables the single-window path for inputs of at most that many rows.
     """
+    if small_rows is not None and df.limit(small_rows + 1).count() <= small_rows:
+        window = Window.partitionBy(*partition_by).orderBy(*[as_column(o) for o in order])
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
     checkpoint_root(df.sparkSession)
     n = _partitions(df, num_partitions)
     keys = [F.col(c) for c in partition_by] + [as_column(o) for o in order]

@@ -13,6 +13,11 @@ from tablewright.functions.text import is_blank
 from tablewright.operators.numbering import number_rows
 
 
+# Largest number of distinct values numbered in one window task; beyond it
+# numbering runs distributed.
+SMALL_DISTINCT = 1_000_000
+
+
 def _rows(*structs: Column) -> Column:
     """Explode a fixed list of structs into rows (unpivot of a one-row result)."""
     return F.inline(F.array(*structs))
@@ -78,7 +83,8 @@ def first_seen_distinct(df: DataFrame, columns: Sequence[str], order: str) -> Da
     firsts = _stacked(df, columns, [order]).groupBy("column_name", "value").agg(
         F.min(order).alias("first_load_id")
     )
-    ranked = number_rows(firsts, ["first_load_id"], partition_by=["column_name"], name="position")
+    ranked = number_rows(firsts, ["first_load_id"], partition_by=["column_name"], name="position",
+                         small_rows=SMALL_DISTINCT)
     return ranked.select("column_name", "value", "first_load_id", F.col("position").cast("int"))
 
 
@@ -89,7 +95,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         _stacked(df, columns).where(F.col("value").isNotNull()).groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    ranked = number_rows(counts, [F.col("count").desc(), F.col("value").asc()], partition_by=["column_name"])
+    ranked = number_rows(counts, [F.col("count").desc(), F.col("value").asc()], partition_by=["column_name"],
+                         small_rows=SMALL_DISTINCT)
     return ranked.select("column_name", "value", "count", F.col("position").cast("int"))
 
 

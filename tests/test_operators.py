@@ -25,11 +25,13 @@ def _one_column(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-def test_number_rows_matches_sorted_order(spark):
+@pytest.mark.parametrize("small_rows", [None, 10, 10_000])
+def test_number_rows_matches_sorted_order(spark, small_rows):
     rng = random.Random(7)
     rows = [(i, rng.choice(["a", "b", None]), rng.randint(0, 30)) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, grp string, v int")
-    got = number_rows(df, ["v", "id"], partition_by=["grp"], name="pos", num_partitions=5).collect()
+    got = number_rows(df, ["v", "id"], partition_by=["grp"], name="pos", num_partitions=5,
+                      small_rows=small_rows).collect()
     for grp in ("a", "b", None):
         members = sorted((r for r in rows if r[1] == grp), key=lambda r: (r[2], r[0]))
         want = {r[0]: i + 1 for i, r in enumerate(members)}
