@@ -41,4 +41,7 @@ def insert_new_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str], or
     the first writer (lowest ``order``) wins. Insert-or-ignore semantics."""
     if order is not None:
         batch = keep_first_per_key(batch, keys, order)
-    return batch.join(target.select(*keys).where(F.col(keys[0]).isNotNull()), list(keys), "left_anti")
+    # Target keys are made distinct first (combined map-side), so a key that
+    # repeats across much of the target reaches the join as one row.
+    existing = target.select(*keys).where(F.col(keys[0]).isNotNull()).distinct()
+    return batch.join(existing, list(keys), "left_anti")
