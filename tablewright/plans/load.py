@@ -94,7 +94,7 @@ def export_final_dataset(numbered: DataFrame, path: str, compat: bool = False) -
     """Write the wide dataset as CSV in employee-id order; return its row count."""
     if compat:
         out = integers_with_nulls_as_double(numbered.select(*WIDE_COLUMNS))
-        write_sorted_csv(out, path, ["employee_id"], single_file=True)
+        write_sorted_csv(out, path, ["employee_id"])
     else:
         write_sorted_csv(numbered, path, ["position"], columns=WIDE_COLUMNS)
     rows = numbered.count()
@@ -109,7 +109,7 @@ def export_tables(tables: dict[str, DataFrame], keys: dict[str, str], export_roo
     for name, df in tables.items():
         key = keys[name]
         out = integers_with_nulls_as_double(df) if compat else df
-        write_sorted_csv(out, f"{export_root.rstrip('/')}/{name}", [key], single_file=compat)
+        write_sorted_csv(out, f"{export_root.rstrip('/')}/{name}", [key])
         reports.append(df.agg(
             F.count(F.lit(1)).alias("row_count"),
             F.min(key).cast("bigint").alias("min_key"),

@@ -22,17 +22,14 @@ CSV_OPTIONS = {
 
 
 def write_sorted_csv(
-    df: DataFrame, path: str, keys: Sequence[str], single_file: bool = False, columns: Sequence[str] | None = None
+    df: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str] | None = None
 ) -> None:
-    """Write ``df`` sorted by ``keys``. The default writes a folder of parts in
-    key order (a range-partitioned sort, written in parallel); ``single_file``
-    writes one part, which funnels the data through one task and suits only
-    small outputs."""
+    """Write ``df`` sorted by ``keys`` as a folder of parts in key order: a
+    range-partitioned sort, written in parallel. Reading the parts in name
+    order gives the rows in key order."""
     out = df.orderBy(*keys)
     if columns:
         out = out.select(*columns)
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -48,4 +45,10 @@ def integers_with_nulls_as_double(df: DataFrame) -> DataFrame:
 
 
 def read_csv_back(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read an export back: an empty field is NULL, a quoted empty field is
+    empty text."""
+    # The reader turns any field equal to nullValue into NULL, a quoted empty
+    # field included. Unquoted empty fields take nullValue's text and quoted
+    # empty ones emptyValue's, so a text no export holds keeps the two apart.
+    options = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+    return spark.read.schema(schema).options(**options).csv(path)

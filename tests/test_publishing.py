@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,3 +40,22 @@ def test_incremental_insert_twice_equals_once(spark):
     assert rows_once == [(1, "old", False), (1, "older", False), (2, "kept", False), (3, "new", True)]
     twice = incremental_insert(spark, root, batch, "employee_id", initial=initial)
     assert sorted(tuple(r) for r in twice.collect()) == rows_once
+
+
+def test_sorted_csv_round_trip(spark):
+    from tablewright.sources.csv_sink import read_csv_back, write_sorted_csv
+
+    # Made-up rows with quotes, commas, an empty text, a NULL and edge spaces.
+    rows = [
+        (3, 'Lee, "Al"', dt.date(2020, 1, 2), Decimal("10.50")),
+        (1, " padded ", None, None),
+        (2, "", dt.date(1999, 12, 31), Decimal("-0.01")),
+        (4, None, dt.date(2021, 2, 28), Decimal("1234567890.12")),
+    ]
+    schema = "employee_id int, name string, joined date, salary decimal(12,2)"
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_sorted_csv(df, path, ["employee_id"])
+    back = read_csv_back(spark, path, df.schema).collect()
+    assert [r["employee_id"] for r in back] == [1, 2, 3, 4]
+    assert sorted(tuple(r) for r in back) == sorted(rows)
