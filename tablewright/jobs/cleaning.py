@@ -165,6 +165,24 @@ TRUNCATE_TO_INT_SQL = "SELECT load_id, " + ", ".join(
     for c in ("age", "years_of_experience", "performance_rating", "support_rating")
 ) + " FROM hr_feed"
 
+MONEY_CAST_SQL = (
+    f"SELECT load_id, {_sql.money(_sql.number('salary'))} AS salary, "
+    f"{_sql.money(_sql.number('total_sales'))} AS total_sales FROM hr_feed"
+)
+
+RATING_RANGE_NULLIFY_SQL = (
+    "SELECT load_id, CASE WHEN performance_rating BETWEEN 1 AND 5 THEN performance_rating END "
+    "AS performance_rating, CASE WHEN support_rating BETWEEN 1 AND 5 THEN support_rating END "
+    f"AS support_rating FROM (SELECT load_id, {_sql.number('performance_rating')} AS performance_rating, "
+    f"{_sql.number('support_rating')} AS support_rating FROM hr_feed)"
+)
+
+LOWER_BOUND_NULLIFY_SQL = (
+    "SELECT load_id, CASE WHEN age > 0 THEN age END AS age, CASE WHEN salary >= 0 THEN salary END "
+    f"AS salary FROM (SELECT load_id, {_sql.number('age')} AS age, {_sql.number('salary')} AS salary "
+    "FROM hr_feed)"
+)
+
 WHITESPACE_STRIP_SQL = f"SELECT load_id, {_sql.stripped('country')} AS country FROM ({_sql.MARKED_FEED})"
 
 TYPED_KEY_COLLISIONS_SQL = (

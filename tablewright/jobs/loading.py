@@ -167,6 +167,20 @@ STAGING_DEPARTMENTS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY first) AS INTEGER) AS department_id, department AS department_name FROM a"
 )
 
+# Data lines are every line but a file's first, minus lines of only white
+# space; ids follow file name (byte order), then line number.
+INGEST_ROW_NUMBERING_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) AS BIGINT) AS id, line_id "
+    "FROM hr_feed_lines WHERE line_no <> 1 AND NOT regexp_matches(line, '^[ \\t\\n\\x{0B}\\f\\r]*$')"
+)
+
+SALARY_SUMMARY_BY_DEPARTMENT_SQL = (
+    f"WITH w AS (SELECT department, CAST(salary AS DOUBLE) AS v FROM ({_sql.WINNERS})) "
+    "SELECT department, count(*) AS employees, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, "
+    "min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, "
+    "quantile_cont(v, 0.75) AS p75, max(v) AS max FROM w GROUP BY department"
+)
+
 STAGING_SALES_METRICS_SQL = (
     f"SELECT employee_id, sales AS total_sales FROM ({_sql.WINNERS}) WHERE department = 'Sales'"
 )

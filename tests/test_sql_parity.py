@@ -51,6 +51,12 @@ CASES = {
     "rating_value_counts": (profiling.rating_value_counts, profiling.RATING_VALUE_COUNTS_SQL),
     "non_numeric_count": (profiling.non_numeric_count, profiling.NON_NUMERIC_COUNT_SQL),
     "misplaced_measure_counts": (profiling.misplaced_measure_counts, profiling.MISPLACED_MEASURE_COUNTS_SQL),
+    "money_cast": (cleaning.money_cast, cleaning.MONEY_CAST_SQL),
+    "rating_range_nullify": (cleaning.rating_range_nullify, cleaning.RATING_RANGE_NULLIFY_SQL),
+    "lower_bound_nullify": (cleaning.lower_bound_nullify, cleaning.LOWER_BOUND_NULLIFY_SQL),
+    "ingest_row_numbering": (loading.ingest_row_numbering, loading.INGEST_ROW_NUMBERING_SQL),
+    "salary_summary_by_department": (
+        loading.salary_summary_by_department, loading.SALARY_SUMMARY_BY_DEPARTMENT_SQL),
 }
 
 
