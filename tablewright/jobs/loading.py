@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import _sql
 from tablewright.jobs._io import DEPT_DIM, SALES, STAFF, SUPPORT, feed, lines, published
+from tablewright.operators.profile import value_bands
 from tablewright.operators.quantiles import summary_stats
 from tablewright.plans import load
 from tablewright.plans.cleaning import clean_records
@@ -146,6 +147,20 @@ def salary_summary_by_department(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("department", "employees", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
+# Width of the fixed salary bands of department_salary_bands.
+SALARY_BAND_WIDTH = 20_000
+
+
+def department_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees per department in fixed 20,000-wide salary bands of the staging
+    employees; a NULL salary has its own band. Sparse or far-off bands show
+    salaries that pass the range rules but stand apart from their department."""
+    st = _staging(spark, data_dir)
+    d = st.departments.select("department_id", F.col("department_name").alias("department"))
+    rows = st.employees.join(d, "department_id", "inner").select("department", "salary")
+    return value_bands(rows, "salary", SALARY_BAND_WIDTH, ["department"], name="employees")
+
+
 def incremental_staff_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the feed's new employees into a copy of the published employee table."""
     t = published(spark, data_dir)
@@ -181,6 +196,12 @@ SALARY_SUMMARY_BY_DEPARTMENT_SQL = (
     "quantile_cont(v, 0.75) AS p75, max(v) AS max FROM w GROUP BY department"
 )
 
+DEPARTMENT_SALARY_BANDS_SQL = (
+    f"WITH w AS (SELECT department, floor(CAST(salary AS DOUBLE) / {SALARY_BAND_WIDTH}) * {SALARY_BAND_WIDTH} "
+    f"AS band_start FROM ({_sql.WINNERS})) SELECT department, band_start, band_start + {SALARY_BAND_WIDTH} "
+    "AS band_end, count(*) AS employees FROM w GROUP BY department, band_start"
+)
+
 STAGING_SALES_METRICS_SQL = (
     f"SELECT employee_id, sales AS total_sales FROM ({_sql.WINNERS}) WHERE department = 'Sales'"
 )

@@ -203,3 +203,17 @@ def conflicting_keys(df: DataFrame, key: str, columns: Sequence[str], order: str
     return per_key.where(F.col("variants") > 1).select(
         key, F.col("rows").cast("bigint"), F.col("variants").cast("bigint"), "winner_load_id"
     )
+
+
+def value_bands(df: DataFrame, value: str, width: float, group_by: Sequence[str] = (), name: str = "rows") -> DataFrame:
+    """Rows per fixed-width band [band_start, band_end) of ``value``, per group.
+
+    Bands start at multiples of ``width``; a NULL value gets a NULL band, so
+    the counts of a group add up to its rows. Only bands holding rows appear.
+    The count is one grouped aggregate, combined map-side, so a band or a
+    group holding most rows reaches its reducer as one partial row per task.
+    """
+    v = F.col(value).cast("double")
+    start = (F.floor(v / F.lit(float(width))) * F.lit(float(width))).cast("double")
+    counted = df.groupBy(*group_by, start.alias("band_start")).agg(F.count(F.lit(1)).alias(name))
+    return counted.select(*group_by, "band_start", (F.col("band_start") + F.lit(float(width))).alias("band_end"), name)

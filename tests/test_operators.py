@@ -129,3 +129,23 @@ def test_csv_lines(spark):
     assert rows[4]["support_rating"] == "1" and rows[4]["corrupt"]
     bad = {r["line_id"]: (r["field_count"], r["problem"]) for r in malformed_lines(df).collect()}
     assert bad == {3: (2, "short"), 4: (12, "long")}
+
+
+def test_value_bands_match_brute_force(spark):
+    from collections import Counter
+    import math
+
+    from tablewright.operators.profile import value_bands
+
+    rng = random.Random(11)
+    # Made-up rows: a hot group, NULL values, negatives, values on band edges.
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b"]),
+             rng.choice([None, -5.0, 0.0, 20_000.0, 19_999.99, 45_000.5, rng.uniform(0, 200_000)]))
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = [(r.g, r.band_start, r.band_end, r.n) for r in value_bands(df, "v", 20_000, ["g"], name="n").collect()]
+    counts = Counter((g, None if v is None else math.floor(v / 20_000) * 20_000.0) for g, v in rows)
+    want = [(g, s, None if s is None else s + 20_000.0, n) for (g, s), n in counts.items()]
+    key = lambda t: (t[0], -math.inf if t[1] is None else t[1])
+    assert sorted(got, key=key) == sorted(want, key=key)
+    assert sum(t[3] for t in got) == len(rows)

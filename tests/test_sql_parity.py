@@ -57,6 +57,7 @@ CASES = {
     "ingest_row_numbering": (loading.ingest_row_numbering, loading.INGEST_ROW_NUMBERING_SQL),
     "salary_summary_by_department": (
         loading.salary_summary_by_department, loading.SALARY_SUMMARY_BY_DEPARTMENT_SQL),
+    "department_salary_bands": (loading.department_salary_bands, loading.DEPARTMENT_SALARY_BANDS_SQL),
 }
 
 
