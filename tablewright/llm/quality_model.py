@@ -26,7 +26,7 @@ BUCKETS = 1024
 FACTORS = 6
 #: Labelled documents that the model is fitted on at most.
 SAMPLE_DOCS = 6000
-STEPS, RATE, SHRINK = 400, 0.03, 1e-4
+STEPS, RATE, SHRINK = 200, 0.05, 1e-4
 CACHED_WORDS = 500_000
 COUNTED = [re.compile(x) for x in (r"[A-Z]", r"[0-9]", r"[#*$%&|<>]", r"!", r"[.,;:?]")]
 N_FEATURES = BUCKETS + 8 + len(COUNTED)
@@ -35,7 +35,7 @@ _buckets: dict[bytes, int] = {}
 
 
 def _word_buckets(words: list[bytes]) -> np.ndarray:
-    new = set(words) - _buckets.keys()
+    new = set(words).difference(_buckets)
     if len(_buckets) + len(new) > CACHED_WORDS:
         _buckets.clear()
         new = set(words)
@@ -91,15 +91,18 @@ def fit(x: np.ndarray, y: np.ndarray, factors: int = FACTORS, steps: int = STEPS
         model.factors = np.zeros_like(start)
         return model
     squares = np.square(x)
+    squares, y = np.square(x), y.astype(np.float32)
     values = [np.zeros(1, np.float32), model.weights, model.factors]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
     for step in range(1, steps + 1):
-        model.bias = float(values[0][0])
-        off = ((model.scores(x) - y) / len(y)).astype(np.float32)
-        sums = x @ model.factors
+        sums = x @ np.column_stack([model.weights, model.factors])
+        logits = values[0] + sums[:, 0] + (np.square(sums[:, 1:]).sum(1) - squares @ np.square(model.factors).sum(1)) / 2
+        off = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) / len(y)
+        sums[:, 0] = 1
+        slopes = x.T @ (off[:, None] * sums)
         slopes = [
-            np.array([off.sum()]), x.T @ off + SHRINK * model.weights,
-            x.T @ (off[:, None] * sums) - model.factors * (squares.T @ off)[:, None] + SHRINK * model.factors,
+            np.array([off.sum()]), slopes[:, 0] + SHRINK * model.weights,
+            slopes[:, 1:] - model.factors * (squares.T @ off)[:, None] + SHRINK * model.factors,
         ]
         for v, g, a, b in zip(values, slopes, first, second, strict=True):
             a += 0.1 * (g - a)

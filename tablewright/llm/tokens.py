@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 700_000
+CACHED_WORDS = 900_000
+WORDS_AT_ONCE = 10_000
 LONGEST_CACHED = 48
 
 
@@ -38,9 +39,11 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; a mark that ends a word is its own token, so the word is looked up without it."""
         ends = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        plain = list((words - ends) | ({w[:-1] for w in ends} | {b".", b","} if ends else set()) - self._known.keys())
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, encoded, strict=True))
+        plain = list((words - ends).union({w[:-1] for w in ends}, {b".", b","}).difference(self._known))
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at : at + WORDS_AT_ONCE]
+            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
         self._known.update((w, self._known[w[:-1]] + self._known[w[-1:]]) for w in ends)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
@@ -50,7 +53,7 @@ class WordEncoder:
             raw = (text or "").encode()
             # Special tokens are matched before lower-casing.
             split.append((raw if b"<|" in raw else raw.lower()).split())
-        new = set().union(*split) - self._known.keys()
+        new = set().union(*split).difference(self._known)
         if len(self._known) + len(new) > CACHED_WORDS:
             self._known.clear()
             new = set().union(*split)
