@@ -1,9 +1,9 @@
 """Load jobs: raw CSV lines to the raw table, raw table to the staging
 tables, staging tables to the wide dataset, and incremental inserts.
 
-Jobs that publish or export write into a fresh run folder beneath the
-session's shared checkpoint folder, so reruns never overwrite each other and
-a failed run leaves the previous outputs readable.
+Jobs write beneath the session's shared checkpoint folder. The raw table has a
+lasting place there, where every load publishes a new version; the other jobs
+write into a fresh run folder. A failed run leaves earlier outputs readable.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from tablewright.plans import load
 from tablewright.plans.cleaning import clean_records
 from tablewright.plans.fates import cleaning_funnel as funnel
 from tablewright.plans.fates import row_fate as fates
-from tablewright.plans.staging import normalize, quarantine_rows as quarantine, typed_rows
+from tablewright.plans.staging import normalize, quarantine_rows as quarantine, typed_rows, winners
 from tablewright.sources import csv_lines
-from tablewright.sources.workspace import new_run_dir
+from tablewright.sources.workspace import new_run_dir, workspace
 from tablewright.spec import EMPLOYEE_SPEC as S
 
 
@@ -49,9 +49,8 @@ def ingest_row_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the uploaded CSV lines into a new version of the raw table."""
-    raw, _version = load.raw_feed_load(spark, lines(spark, data_dir), new_run_dir(spark, "raw_feed_load"))
-    return raw
+    """Parse the uploaded CSV lines and replace the contents of the raw table."""
+    return load.raw_feed_load(spark, lines(spark, data_dir), workspace(spark))
 
 
 # Staging ------------------------------------------------------------------
@@ -139,10 +138,9 @@ def employee_elt_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_summary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary statistics and headcount per department of the loaded wide dataset."""
-    st = _staging(spark, data_dir)
-    wide = load.wide_rows(st.employees, st.departments, st.sales_metrics, st.support_metrics)
-    stats = summary_stats(wide, "salary", group_by=["department"], tiebreak="employee_id")
-    heads = wide.groupBy(F.col("department").alias("__d")).agg(F.count(F.lit(1)).alias("employees"))
+    loaded = winners(typed_rows(clean_records(feed(spark, data_dir)))).select("employee_id", "department", "salary")
+    stats = summary_stats(loaded, "salary", group_by=["department"], tiebreak="employee_id")
+    heads = loaded.groupBy(F.col("department").alias("__d")).agg(F.count(F.lit(1)).alias("employees"))
     out = stats.join(heads, stats["department"].eqNullSafe(heads["__d"]), "inner")
     return out.select("department", "employees", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 

@@ -12,6 +12,7 @@ from tablewright.functions.numbers import to_number
 from tablewright.jobs import _sql
 from tablewright.jobs._io import feed
 from tablewright.operators import profile
+from tablewright.operators.lateness import late_rows
 from tablewright.operators.quantiles import summary_stats
 from tablewright.plans import report
 from tablewright.plans.cleaning import mark_feed
@@ -37,6 +38,23 @@ def null_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_counts_by(_marked(spark, data_dir), S.columns, "source_file")
 
 
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that arrived after rows submitted later than them, with their delay."""
+    late = late_rows(feed(spark, data_dir), S.order, "submitted_at", "source_file")
+    return late.withColumnRenamed("late_in_group", "file_late_rows")
+
+
+LATE_ROW_REPORT_SQL = """
+WITH seen AS (
+    SELECT load_id, source_file, submitted_at,
+        max(submitted_at) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+    FROM hr_feed)
+SELECT load_id, source_file, submitted_at, date_diff('microsecond', submitted_at, latest) / 1e6 AS delay_seconds,
+    count(*) OVER (PARTITION BY source_file) AS file_late_rows
+FROM seen WHERE latest > submitted_at
+"""
+
+
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that repeat an earlier row in all data fields."""
     return profile.duplicate_count(_marked(spark, data_dir), S.columns)

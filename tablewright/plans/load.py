@@ -13,8 +13,9 @@ from tablewright.operators.dedup import insert_new_keys
 from tablewright.operators.model import denormalize
 from tablewright.operators.numbering import number_rows
 from tablewright.plans.cleaning import clean_records
-from tablewright.plans.publish import manifest_of, publish_version, read_published
-from tablewright.plans.staging import EMPLOYEE_COLUMNS, normalize, quarantine_rows, typed_rows, winners
+from tablewright.plans.layers import current_table, replace_table
+from tablewright.plans.publish import complete_versions, manifest_of, publish_version, read_published
+from tablewright.plans.staging import EMPLOYEE_COLUMNS, normalize, quarantine_rows, quarantined, typed_rows, winners
 from tablewright.sources.csv_lines import feed_records
 from tablewright.sources.workspace import checkpoint_root
 from tablewright.sources.csv_sink import integers_with_nulls_as_double, write_sorted_csv
@@ -28,23 +29,26 @@ WIDE_COLUMNS = (
 )
 
 
+class ConstraintViolation(ValueError):
+    """A row breaks a constraint of the staging tables."""
+
+
 def number_lines(records: DataFrame) -> DataFrame:
     """Dense id 1..n in arrival order: file name (byte order), then line number."""
     return number_rows(records, ["file_name", "line_no", "line_id"], name="id")
 
 
-def raw_feed_load(spark: SparkSession, lines: DataFrame, raw_root: str, spec: FeedSpec = EMPLOYEE_SPEC) -> tuple[DataFrame, str]:
-    """Parse CSV lines into the raw table and publish it as a new version.
+def raw_feed_load(spark: SparkSession, lines: DataFrame, root: str, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
+    """Parse CSV lines and make them the raw table of the layers under ``root``; return it.
 
-    Returns the published raw table and its version path. The manifest
-    reports rows loaded and over-long records rejected.
+    The table's manifest reports rows loaded and over-long records rejected.
     """
     kept = feed_records(lines, spec.columns, spec.markers)
     numbered = number_lines(kept).select(F.col("id").cast("bigint").alias("id"), *spec.columns)
     long_lines = lines_rejected(lines, spec)
-    version = publish_version(spark, raw_root, {"hr_feed": numbered}, extra={"rejected_long": long_lines})
-    log.info("raw load %s: rejected %s over-long records", version, long_lines)
-    return read_published(spark, raw_root, "hr_feed", version), version
+    replace_table(spark, root, "sources", "raw_data", numbered, extra={"rejected_long": long_lines})
+    log.info("raw load: rejected %s over-long records", long_lines)
+    return current_table(spark, root, "sources", "raw_data")
 
 
 def lines_rejected(lines: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> int:
@@ -54,16 +58,24 @@ def lines_rejected(lines: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> int:
 
 
 def staging_refresh(
-    spark: SparkSession, raw: DataFrame, staging_root: str, spec: FeedSpec = EMPLOYEE_SPEC, compat: bool = False
+    spark: SparkSession, raw: DataFrame, staging_root: str, spec: FeedSpec = EMPLOYEE_SPEC, compat: bool = False,
+    on_violation: str = "quarantine",
 ) -> str:
     """Build the four staging tables from the raw table and publish them,
-    with the quarantined rows, as one version. Returns the version path."""
+    with the quarantined rows, as one version. Returns the version path.
+
+    With ``on_violation="fail"`` a row that breaks a constraint stops the load
+    before anything is published."""
+    if on_violation not in ("quarantine", "fail"):
+        raise ValueError(f"on_violation is quarantine or fail, not {on_violation}")
     # Every staging table and the quarantine derive from the typed rows; they
     # are computed once and frozen in the shared checkpoint folder, so the
     # dedup shuffle is not repeated per table and a lost executor does not
     # force the cleaning chain to rerun.
     checkpoint_root(spark)
     typed = typed_rows(clean_records(raw, spec, compat=compat), spec).checkpoint(eager=True)
+    if on_violation == "fail" and (first := quarantined(typed).agg(F.min(spec.order)).first()[0]) is not None:
+        raise ConstraintViolation(f"row {first} breaks a staging constraint; nothing was published")
     tables = normalize(typed, spec, compat=compat)
     out = dict(tables.published())
     out["quarantine"] = quarantine_rows(typed, raw, spec)
@@ -145,42 +157,30 @@ def employee_elt(spark: SparkSession, feed: DataFrame, dest: str, spec: FeedSpec
     return numbered
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def incremental_insert(
     spark: SparkSession, target_root: str, batch: DataFrame, key: str, initial: DataFrame | None = None,
 ) -> DataFrame:
     """Append the batch rows whose key is new to the target table.
 
-    The target is a folder of append-only batch folders. Existing keys are
-    never touched; batch columns the target lacks are dropped and target
-    columns the batch lacks are NULL. A rerun after a stop inserts only keys
-    still missing, so nothing is duplicated or lost; a stopped write leaves
-    only hidden temporary files, which readers skip. Returns the target with
-    ``new_row``.
+    The target consists of published versions, each with rows of its own: the
+    initial table, then one per insert. A version counts once its manifest is
+    written, and every attempt writes a new one, so a rerun after a stop finds
+    exactly what was completed. Existing keys are never touched; batch columns
+    that the target lacks are dropped and target columns that the batch lacks
+    are NULL. Returns the target with ``new_row``.
     """
-    root = target_root.rstrip("/")
-    if not _table_exists(spark, root):
+    if not complete_versions(spark, target_root):
         if initial is None:
-            raise FileNotFoundError(f"no target table at {root}")
-        initial.write.mode("errorifexists").parquet(f"{root}/batch=initial")
-    target = spark.read.parquet(root)
-    fields = [f for f in target.schema.fields if f.name != "batch"]
+            raise FileNotFoundError(f"no target table at {target_root}")
+        publish_version(spark, target_root, {"rows": initial})
+    parts = [read_published(spark, target_root, "rows", v) for v in complete_versions(spark, target_root)]
+    target = union_all(parts)
     aligned = batch.select(*[
-        (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields
+        (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.schema.fields
     ])
-    new = insert_new_keys(target.select(*[f.name for f in fields]), aligned, [key])
-    from tablewright.sources.workspace import new_version_name
-
-    new.write.mode("errorifexists").parquet(f"{root}/batch={new_version_name()}")
-    out = spark.read.parquet(root)
-    return out.withColumn("new_row", F.col("batch") != "initial").drop("batch")
+    version = publish_version(spark, target_root, {"rows": insert_new_keys(target, aligned, [key])})
+    first, *later = [*parts, read_published(spark, target_root, "rows", version)]
+    return union_all([first.withColumn("new_row", F.lit(False)), *[p.withColumn("new_row", F.lit(True)) for p in later]])
 
 
 def staff_batch(feed: DataFrame, dept_dim: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:

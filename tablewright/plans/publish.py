@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.sources.tables import read_if_there
 from tablewright.sources.workspace import new_version_name
 
 MANIFEST = "_manifest"
@@ -38,16 +39,15 @@ def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     return version
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """The versions of ``root`` that have a manifest, oldest first."""
+    found = read_if_there(spark.read.schema("version string").format("json"), f"{root.rstrip('/')}/*/{MANIFEST}")
+    return [] if found is None else sorted(r["version"] for r in found.distinct().collect())
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest version of ``root`` whose manifest is complete, or None."""
-    try:
-        manifests = spark.read.json(f"{root.rstrip('/')}/*/{MANIFEST}")
-    except Exception:
-        return None
-    if "version" not in manifests.columns:
-        return None
-    row = manifests.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    return max(complete_versions(spark, root), default=None)
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:

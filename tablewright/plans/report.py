@@ -1,7 +1,7 @@
 """The data-quality report of a raw table, as one (section, item, value) table.
 
-Each section is its own small aggregate over the raw table; the union is
-what a person reads before cleaning.
+Sections that need one number each share a global aggregate, and all lists of
+values share a grouped one; the union is what a person reads before cleaning.
 """
 
 from __future__ import annotations
@@ -12,14 +12,34 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import to_number
 from tablewright.operators import profile
 from tablewright.operators.audit import union_all
+from tablewright.operators.numbering import number_rows
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.plans.cleaning import mark_feed
+from tablewright.sources.workspace import checkpoint_root
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
 
+RATINGS = ("performance_rating", "support_rating")
+
 
 def _section(df: DataFrame, name: str, item, value) -> DataFrame:
-    return df.select(F.lit(name).alias("section"), F.col(item).cast("string").alias("item") if isinstance(item, str) else item.cast("string").alias("item"),
-                     F.col(value).cast("string").alias("value") if isinstance(value, str) else value.cast("string").alias("value"))
+    text = lambda x: (F.col(x) if isinstance(x, str) else x).cast("string")
+    return df.select(F.lit(name).alias("section"), text(item).alias("item"), text(value).alias("value"))
+
+
+def _value_counts(marked: DataFrame, spec: FeedSpec) -> DataFrame:
+    """(name, value, first, count) of every value that the report lists, from one scan.
+
+    A measure on rows of another category is listed under ``misplaced:`` and its name.
+    """
+    always = [(c, F.col(c), F.lit(True)) for c in (spec.category, "country", spec.date_column, *RATINGS)]
+    misplaced = [
+        (f"misplaced:{measure}", F.col(measure), ~F.col(spec.category).eqNullSafe(F.lit(owner)) & F.col(measure).isNotNull())
+        for owner, _, measure in spec.routes
+    ]
+    stacked = F.array(*[F.struct(F.lit(n).alias("name"), v.alias("value"), k.alias("listed")) for n, v, k in always + misplaced])
+    return marked.select(spec.order, F.inline(stacked)).where("listed").groupBy("name", "value").agg(
+        F.min(spec.order).alias("first"), F.count(F.lit(1)).alias("count")
+    )
 
 
 def quality_report(raw: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
@@ -29,48 +49,45 @@ def quality_report(raw: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     m = mark_feed(raw, spec)
     cols = [spec.order, *spec.columns]
     salary = to_number("salary")
-    # Shape, missing counts, non-numeric salaries and the salary moments share
-    # one scan and one global aggregate.
     once = m.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__miss_{c}") for c in spec.columns],
-        F.count_if(salary.isNull()).alias("__non_numeric"),
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in spec.columns],
+        F.count_if(salary.isNull()).alias("non_numeric"),
         F.count(salary).alias("count"),
         F.avg(salary).alias("mean"),
         F.stddev_samp(salary).alias("std"),
         F.min(salary).alias("min"),
         F.max(salary).alias("max"),
     )
-    parts = [
-        _section(once, "shape", F.lit("rows"), "__rows"),
-        _section(once, "shape", F.lit("columns"), F.lit(len(cols))),
+    single = [
+        ("shape", "rows", F.col("rows")), ("shape", "columns", F.lit(len(cols))),
+        *[("missing", c, F.col(f"missing_{c}")) for c in spec.columns],
+        *[("salary_summary", c, F.col(c)) for c in ("count", "mean", "std", "min", "max")],
+        ("non_numeric_salary", "salary", F.col("non_numeric")),
     ]
-    missing = once.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__miss_{c}").alias("missing")) for c in spec.columns
-    ])))
-    parts.append(_section(missing, "missing", "column_name", "missing"))
+    parts = [once.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("section"), F.lit(i).alias("item"), v.cast("string").alias("value")) for s, i, v in single
+    ])))]
     parts.append(_section(profile.duplicate_count(m, spec.columns), "duplicate_rows", F.lit("rows"), "duplicates"))
     parts.append(_section(profile.duplicate_count(m, [spec.key]), "duplicate_keys", F.lit(spec.key), "duplicates"))
     types = profile.column_types(raw.select(*cols))
     parts.append(_section(types, "types", "column_name", "data_type"))
     head = profile.head_rows(m.select(*cols), spec.order, 5)
     parts.append(_section(head, "first_rows", "position", F.to_json(F.struct(*cols))))
-    for c in (spec.category, "country"):
-        seen = profile.first_seen_distinct(m, [c], spec.order)
-        parts.append(_section(seen, f"distinct_{c}", "position", F.coalesce(F.col("value"), F.lit("<NULL>"))))
-    dates = profile.first_distinct(m, spec.date_column, spec.order, 20)
-    parts.append(_section(dates, "first_dates", "position", F.coalesce(F.col("value"), F.lit("<NULL>"))))
-    ratings = profile.value_counts(m, ["performance_rating", "support_rating"])
-    parts.append(_section(ratings, "rating_counts", F.concat_ws(":", "column_name", "value"), "count"))
+    checkpoint_root(raw.sparkSession)
+    values = _value_counts(m, spec).checkpoint()
+    shown = F.coalesce(F.col("value"), F.lit("<NULL>"))
+    seen = number_rows(values.where(F.col("name").isin(spec.category, "country")), ["first"], partition_by=["name"])
+    parts.append(seen.select(F.concat(F.lit("distinct_"), "name").alias("section"), F.col("position").cast("string").alias("item"), shown.alias("value")))
+    dates = profile.head_rows(values.where(F.col("name") == spec.date_column).select("first", "value"), "first", 20)
+    parts.append(_section(dates, "first_dates", "position", shown))
+    rated = values.where(F.col("name").isin(*RATINGS) & F.col("value").isNotNull())
+    parts.append(_section(rated, "rating_counts", F.concat_ws(":", "name", "value"), "count"))
+    misplaced = values.where(F.col("name").startswith("misplaced:"))
+    parts.append(_section(misplaced, "misplaced_measures", F.concat_ws(":", F.substring_index("name", ":", -1), "value"), "count"))
     quart = exact_quantiles(m.select(spec.order, salary.alias("salary")), "salary",
                             {"p25": 0.25, "p50": 0.5, "p75": 0.75}, tiebreak=spec.order)
-    for c in ("count", "mean", "std", "min"):
-        parts.append(_section(once, "salary_summary", F.lit(c), c))
-    for c in ("p25", "p50", "p75"):
-        parts.append(_section(quart, "salary_summary", F.lit(c), c))
-    parts.append(_section(once, "salary_summary", F.lit("max"), "max"))
-    parts.append(_section(once, "non_numeric_salary", F.lit("salary"), "__non_numeric"))
-    routes = [(v, measure) for v, _t, measure in spec.routes]
-    mis = profile.misplaced_measures(m, spec.category, routes)
-    parts.append(_section(mis, "misplaced_measures", F.concat_ws(":", "measure", "value"), "count"))
+    parts.append(quart.select(F.inline(F.array(*[
+        F.struct(F.lit("salary_summary").alias("section"), F.lit(c).alias("item"), F.col(c).cast("string").alias("value")) for c in ("p25", "p50", "p75")
+    ]))))
     return union_all(parts)

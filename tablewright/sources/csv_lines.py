@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import as_column, mark_missing
 from tablewright.spec import FEED_COLUMNS, MISSING_MARKERS
 
-# A comma followed by an even number of quotes up to the end of the line,
-# that is, a comma outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted, with doubled quotes and whatever
+# follows the closing quote, or plain. No part is ever tried twice, so a line
+# takes time in proportion to its length.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 
 def unquote(field: Column) -> Column:
-    """Remove the enclosing quotes of a quoted field and undouble its quotes."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Remove the enclosing quotes of a quoted field and undouble its quotes.
+
+    White space after the closing quote, such as a carriage return, stays.
+    """
+    core = F.regexp_replace(field, r"\s+$", "")
+    inner = F.replace(F.substring(core, 2, F.length(core) - 2), F.lit('""'), F.lit('"'))
+    quoted = core.startswith('"') & core.endswith('"') & (F.length(core) >= 2)
+    return F.when(quoted, F.concat(inner, F.substring(field, F.length(core) + 1, F.length(field)))).otherwise(field)
 
 
 def split_record(line: str | Column) -> Column:
     """The record's fields as an array of text, quotes honoured."""
-    return F.transform(F.split(as_column(line), FIELD_SEPARATOR, -1), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(FIELD), F.lit(1))
+    return F.transform(fields, unquote)
 
 
 def data_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:

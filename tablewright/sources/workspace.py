@@ -2,11 +2,12 @@
 
 On a cluster ``spark.checkpoint.dir`` names a shared, reliable folder; jobs
 write their tables, exports and stream progress beneath it. Only when the
-session names none (a local run) is a private folder created and set.
+session names none and runs in a single process is a private folder created.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -17,7 +18,7 @@ _ROOT_NAME = "tablewright"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only if unset."""
+    """The session's checkpoint folder; a private one is set only for a local session that names none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         current = spark.sparkContext.getCheckpointDir()
@@ -27,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tablewright-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

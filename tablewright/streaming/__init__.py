@@ -1,9 +1,7 @@
 """Streaming loads of the raw feed.
 
-The feed is read with ``readStream`` and every micro-batch is merged into
-keyed state tables by ``foreachBatch``: a new raw key, content or typed key is
-inserted only if no earlier batch holds it, so the first writer wins across
-batches exactly as it does within one. State and outputs are written per
-batch id, which makes a replayed batch overwrite its own earlier attempt; the
-stream's own checkpoint records progress so a restarted query resumes.
+The feed is read with ``readStream``. ``foreachBatch`` reduces every micro-batch
+to the rows that can still win, and the load runs over those reduced rows.
+Outputs are written per batch id, so a replayed batch overwrites its own
+earlier attempt; the stream's checkpoint records progress for a restart.
 """

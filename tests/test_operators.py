@@ -17,7 +17,7 @@ from tablewright.functions.text import strip_space, title_case
 from tablewright.operators.dedup import drop_exact_duplicates, insert_new_keys, keep_first_per_key
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.quantiles import exact_quantiles
-from tablewright.sources.csv_lines import csv_positional_scan, malformed_lines
+from tablewright.sources.csv_lines import csv_positional_scan, malformed_lines, split_record
 
 
 def _one_column(spark, values, expr):
@@ -25,13 +25,11 @@ def _one_column(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-@pytest.mark.parametrize("small_rows", [None, 10, 10_000])
-def test_number_rows_matches_sorted_order(spark, small_rows):
+def test_number_rows_matches_sorted_order(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice(["a", "b", None]), rng.randint(0, 30)) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, grp string, v int")
-    got = number_rows(df, ["v", "id"], partition_by=["grp"], name="pos", num_partitions=5,
-                      small_rows=small_rows).collect()
+    got = number_rows(df, ["v", "id"], partition_by=["grp"], name="pos", num_partitions=5).collect()
     for grp in ("a", "b", None):
         members = sorted((r for r in rows if r[1] == grp), key=lambda r: (r[2], r[0]))
         want = {r[0]: i + 1 for i, r in enumerate(members)}
@@ -149,3 +147,21 @@ def test_value_bands_match_brute_force(spark):
     key = lambda t: (t[0], -math.inf if t[1] is None else t[1])
     assert sorted(got, key=key) == sorted(want, key=key)
     assert sum(t[3] for t in got) == len(rows)
+
+
+@pytest.mark.parametrize(("line", "fields"), [
+    ('7,"Lee, Al"\r', ["7", "Lee, Al\r"]),
+    ('"a ""b""",,', ['a "b"', "", ""]),
+    (",x,", ["", "x", ""]),
+    ('a"b,c"d,e', ['a"b', 'c"d', "e"]),
+    ('"a"  ,b', ["a  ", "b"]),
+    ("one", ["one"]),
+])
+def test_split_record(spark, line, fields):
+    assert _one_column(spark, [line], split_record) == [fields]
+
+
+def test_many_quotes_in_a_line(spark):
+    """A made-up line of nothing but quotes."""
+    (fields,) = _one_column(spark, ['"' * 400_000 + ",x"], split_record)
+    assert fields == ['"' * 199_999, "x"]

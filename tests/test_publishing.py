@@ -10,8 +10,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.plans.load import incremental_insert
+from tablewright.plans.layers import current_table, reset_layers
+from tablewright.plans.load import ConstraintViolation, incremental_insert, raw_feed_load, staging_refresh
 from tablewright.plans.publish import latest_version, publish_version, read_published
+from tablewright.sources.tables import read_table
+from tablewright.sources.workspace import new_version_name
 
 
 def test_failed_publish_leaves_previous_version(spark):
@@ -42,6 +45,43 @@ def test_incremental_insert_twice_equals_once(spark):
     assert sorted(tuple(r) for r in twice.collect()) == rows_once
 
 
+def test_insert_after_a_stop_equals_an_undisturbed_one(spark):
+    """A stop leaves a version without manifest; it holds a part of the copy or of the insert."""
+    root = os.path.join(tempfile.mkdtemp(prefix="insert-"), "staff")
+    initial = spark.createDataFrame([(1, "old"), (2, "kept"), (4, "last")], "employee_id long, name string")
+    batch = spark.createDataFrame([(2, "ignored"), (3, "new")], "employee_id long, name string")
+    wanted = [(1, "old", False), (2, "kept", False), (3, "new", True), (4, "last", False)]
+    initial.limit(1).write.parquet(f"{root}/{new_version_name()}/rows")
+    os.makedirs(f"{root}/{new_version_name()}/rows/_temporary/0")
+    assert sorted(map(tuple, incremental_insert(spark, root, batch, "employee_id", initial=initial).collect())) == wanted
+    batch.write.parquet(f"{root}/{new_version_name()}/rows")
+    assert sorted(map(tuple, incremental_insert(spark, root, batch, "employee_id", initial=initial).collect())) == wanted
+
+
+def test_raw_table_is_replaced_in_place_and_reset(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="layers-")
+    lines = read_table(spark, odd_dir, "hr_feed_lines")
+    assert raw_feed_load(spark, lines, root).count() > 10
+    half = lines.where("line_no < 5")
+    second = raw_feed_load(spark, half, root).count()
+    assert current_table(spark, root, "sources", "raw_data").count() == second
+    with pytest.raises(Exception, match="boom"):
+        raw_feed_load(spark, half.withColumn("line", F.raise_error(F.lit("boom")).cast("string")), root)
+    assert current_table(spark, root, "sources", "raw_data").count() == second
+    report = reset_layers(spark, root).collect()
+    assert {(r["table_name"], r["rows_before"], r["rows_after"]) for r in report} == {
+        ("raw_data", second, 0), *[(t, 0, 0) for t in ("departments", "employees", "sales_metrics", "support_metrics")]
+    }
+    assert [r["column_name"] for r in report if r["table_name"] == "departments"] == ["department_id", "department_name"]
+
+
+def test_a_violation_can_stop_the_refresh(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="strict-")
+    with pytest.raises(ConstraintViolation):
+        staging_refresh(spark, read_table(spark, odd_dir, "hr_feed"), root, on_violation="fail")
+    assert latest_version(spark, root) is None
+
+
 def test_sorted_csv_round_trip(spark):
     from tablewright.sources.csv_sink import read_csv_back, write_sorted_csv
 

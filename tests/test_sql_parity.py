@@ -46,6 +46,7 @@ CASES = {
     "null_counts_by_file": (profiling.null_counts_by_file, profiling.NULL_COUNTS_BY_FILE_SQL),
     "duplicate_row_count": (profiling.duplicate_row_count, profiling.DUPLICATE_ROW_COUNT_SQL),
     "duplicate_key_count": (profiling.duplicate_key_count, profiling.DUPLICATE_KEY_COUNT_SQL),
+    "late_row_report": (profiling.late_row_report, profiling.LATE_ROW_REPORT_SQL),
     "first_rows": (profiling.first_rows, profiling.FIRST_ROWS_SQL),
     "first_date_strings": (profiling.first_date_strings, profiling.FIRST_DATE_STRINGS_SQL),
     "rating_value_counts": (profiling.rating_value_counts, profiling.RATING_VALUE_COUNTS_SQL),
