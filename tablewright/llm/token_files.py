@@ -19,23 +19,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.tokens import END_OF_DOCUMENT, default_vocabulary, encoder, slices
+from tablewright.sources.workspace import checkpoint_root
 
 SLOT_BITS = 20
 LOWEST = 1 << 31
 MOST_LANES = 4096
 CHECKPOINT = 512
 BLOCK_IDS = 1 << 21
-TEXT_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 2_000_000
 
-BLOCK_SCHEMA = (
-    "file int, block int, start bigint, doc_ids array<{id}>, lengths array<bigint>, n_ids bigint, lanes int, "
-    "places array<bigint>, states binary, words binary, crc bigint"
-)
+PLACES = ["file", "block", "start", "doc_ids", "lengths", "n_ids"]
+PLACE_SCHEMA = "file int, block int, start bigint, doc_ids array<{id}>, lengths array<bigint>, n_ids bigint"
+CODED_SCHEMA = "lanes int, places array<bigint>, states binary, words binary, crc bigint"
+CODED_TYPE = pa.schema([("lanes", pa.int32()), ("places", pa.list_(pa.int64())), ("states", pa.binary()), ("words", pa.binary()), ("crc", pa.int64())])
 
 
 def slots_of(counts: np.ndarray) -> np.ndarray:
@@ -107,24 +109,58 @@ class Coder:
         return ids
 
 
-def _count_ids(docs: DataFrame, text_col: str, vocabulary: str) -> np.ndarray:
-    """How often each id occurs in all texts, ends of documents included."""
+def _blocks_of_ids(docs: DataFrame, vocabulary: str, files: int) -> DataFrame:
+    """The documents (id, text) as blocks of ids in ascending order, each block's ids lightly compressed for the time being."""
+    schema = PLACE_SCHEMA.format(id=docs.schema["id"].dataType.simpleString())
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(vocabulary)
-        counts = np.zeros(known.vocabulary_size, np.int64)
+        end, file, block, start = np.array([END_OF_DOCUMENT], "<u4").tobytes(), TaskContext.get().partitionId(), 0, 0
+        keys_held: list = []
+        ids_held: list[bytes] = []
+        size = 0
+
+        def close(kind: pa.DataType) -> pa.RecordBatch:
+            row = [file, block, start, keys_held, [len(x) // 4 for x in ids_held], size // 4, zstandard.compress(b"".join(ids_held), 1)]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(kind), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+            return pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], [*PLACES, "ids"])
+
         for batch in batches:
-            texts = batch.column(0)
-            counts[END_OF_DOCUMENT] += len(texts)
+            keys, texts = batch.column(0), batch.column(1)
             for a, b in slices([len(t.as_py() or "") for t in texts], TEXT_AT_ONCE):
-                ids = np.frombuffer(b"".join(known.encode(texts[a:b].to_pylist())), "<u4")
-                counts += np.bincount(ids, minlength=len(counts))
+                found = [ids + end for ids in known.encode(texts[a:b].to_pylist())]
+                keys_held += keys[a:b].to_pylist()
+                ids_held += found
+                size += sum(map(len, found))
+                if size >= 4 * BLOCK_IDS:
+                    yield close(keys.type)
+                    start, block, size = start + size // 4, block + 1, 0
+                    keys_held, ids_held = [], []
+        if ids_held:
+            yield close(keys.type)
+
+    ordered = docs.repartitionByRange(files, "id", F.xxhash64("text")).sortWithinPartitions("id")
+    return ordered.mapInArrow(gathered, f"{schema}, ids binary").checkpoint()
+
+
+def _unpack(ids: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(ids.as_py()), "<u4")
+
+
+def _count_ids(blocks: DataFrame, size: int) -> np.ndarray:
+    """How often each id below ``size`` occurs in all blocks."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                counts += np.bincount(_unpack(ids), minlength=size)
         there = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(there), pa.array(counts[there])], ["id", "n"])
 
-    per_id = docs.select(text_col).mapInArrow(counted, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-    counts = np.zeros(encoder(vocabulary).vocabulary_size, np.int64)
-    for row in per_id.toLocalIterator():  # one row for each id of the vocabulary at most
+    per_id = blocks.select("ids").mapInArrow(counted, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = np.zeros(size, np.int64)
+    for row in per_id.collect():  # one row for each id of the vocabulary at most
         counts[row["id"]] = row["n"]
     return counts
 
@@ -140,43 +176,20 @@ def write_token_files(
     """
     spark, vocabulary = docs.sparkSession, vocabulary or default_vocabulary()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    slots = slots_of(_count_ids(docs, "text", vocabulary))
+    checkpoint_root(spark)
+    blocks = _blocks_of_ids(docs, vocabulary, files or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slots = slots_of(_count_ids(blocks, encoder(vocabulary).vocabulary_size))
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(slots)], "id int, slots int").write.parquet(f"{path}/frequencies")
-    kind = docs.schema["id"].dataType
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, coder = encoder(vocabulary), Coder(slots)
-        end, file, block, start = np.array([END_OF_DOCUMENT], "<u4").tobytes(), TaskContext.get().partitionId(), 0, 0
-        held_ids: list = []
-        held: list[bytes] = []
-
-        def close() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            row = {"file": file, "block": block, "start": start, "doc_ids": held_ids, "lengths": [len(x) // 4 for x in held], "n_ids": len(ids)}
-            return pa.RecordBatch.from_pylist([row | coder.encode(ids)], schema)
 
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(slots)
         for batch in batches:
-            schema = pa.schema([
-                ("file", pa.int32()), ("block", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)),
-                ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("lanes", pa.int32()), ("places", pa.list_(pa.int64())),
-                ("states", pa.binary()), ("words", pa.binary()), ("crc", pa.int64()),
-            ])
-            keys, texts = batch.column(0), batch.column(1)
-            for a, b in slices([len(t.as_py() or "") for t in texts], TEXT_AT_ONCE):
-                for key, ids in zip(keys[a:b].to_pylist(), known.encode(texts[a:b].to_pylist()), strict=True):
-                    held_ids.append(key)
-                    held.append(ids + end)
-                if sum(map(len, held)) >= 4 * BLOCK_IDS:
-                    yield close()
-                    start, block = start + sum(map(len, held)) // 4, block + 1
-                    held_ids, held = [], []
-        if held:
-            yield close()
-
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.repartitionByRange(files, "id", F.xxhash64("text")).sortWithinPartitions("id")
-    blocks = ordered.mapInArrow(packed, BLOCK_SCHEMA.format(id=kind.simpleString()))
-    blocks.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+            for i in range(batch.num_rows):
+                fields = pa.RecordBatch.from_pylist([coder.encode(_unpack(batch.column("ids")[i]))], CODED_TYPE)
+                yield pa.record_batch([*batch.select(PLACES).slice(i, 1).columns, *fields.columns], [*PLACES, *CODED_TYPE.names])
+
+    schema = PLACE_SCHEMA.format(id=docs.schema["id"].dataType.simpleString())
+    blocks.mapInArrow(coded, f"{schema}, {CODED_SCHEMA}").write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 900_000
+#: Words in the younger half of the cache; when it is full it becomes the older half, whose words return only if used.
+CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 10_000
 LONGEST_CACHED = 48
 
@@ -34,12 +35,18 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
+    def _recall(self, words: set[bytes]) -> None:
+        self._known.update((w, self._older[w]) for w in words if w in self._older)
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; a mark that ends a word is its own token, so the word is looked up without it."""
         ends = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        plain = list((words - ends).union({w[:-1] for w in ends}, {b".", b","}).difference(self._known))
+        plain = (words - ends).union({w[:-1] for w in ends}, {b".", b","}).difference(self._known)
+        self._recall(plain)
+        plain = list(plain.difference(self._known))
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at : at + WORDS_AT_ONCE]
             encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
@@ -53,10 +60,11 @@ class WordEncoder:
             raw = (text or "").encode()
             # Special tokens are matched before lower-casing.
             split.append((raw if b"<|" in raw else raw.lower()).split())
+        if len(self._known) > CACHED_WORDS:
+            self._known, self._older = {}, self._known
         new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known.clear()
-            new = set().union(*split)
+        self._recall(new)
+        new.difference_update(self._known)
         if new:
             self._learn(new)
         found = [b"".join(map(self._known.__getitem__, words)) for words in split]
