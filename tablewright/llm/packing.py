@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import END_OF_DOCUMENT, default_vocabulary, encoder, slices
+from tablewright.llm.tokens import END_OF_DOCUMENT, default_vocabulary, encoder, slices, text_sizes
 from tablewright.sources.workspace import checkpoint_root
 
 CAPACITY = 4096
@@ -41,9 +41,9 @@ def token_pieces(
         known = encoder(vocabulary)
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            for a, b in slices([len(t.as_py() or "") for t in texts], TEXT_AT_ONCE):
+            for a, b in slices(text_sizes(texts), TEXT_AT_ONCE):
                 rows, found = [], []
-                for i, ids in enumerate(known.encode(texts[a:b].to_pylist()), a):
+                for i, ids in enumerate(known.encode(texts[a:b]), a):
                     raw = memoryview(ids + end)
                     for piece, at in enumerate(range(0, len(raw), 4 * capacity)):
                         part = raw[at : at + 4 * capacity]

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import END_OF_DOCUMENT, default_vocabulary, encoder, slices
+from tablewright.llm.tokens import END_OF_DOCUMENT, default_vocabulary, encoder, slices, text_sizes
 from tablewright.sources.workspace import checkpoint_root
 
 SLOT_BITS = 20
@@ -127,8 +127,8 @@ def _blocks_of_ids(docs: DataFrame, vocabulary: str, files: int) -> DataFrame:
 
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            for a, b in slices([len(t.as_py() or "") for t in texts], TEXT_AT_ONCE):
-                found = [ids + end for ids in known.encode(texts[a:b].to_pylist())]
+            for a, b in slices(text_sizes(texts), TEXT_AT_ONCE):
+                found = [ids + end for ids in known.encode(texts[a:b])]
                 keys_held += keys[a:b].to_pylist()
                 ids_held += found
                 size += sum(map(len, found))

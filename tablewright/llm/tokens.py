@@ -9,8 +9,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import accumulate, chain
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -29,50 +33,62 @@ def default_vocabulary() -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does with whole texts.
 
-    For vocabularies that lower-case text and never let a token cross white space.
+    For vocabularies that lower-case text, never let a token cross white space
+    and keep punctuation apart from letters.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
-    def _recall(self, words: set[bytes]) -> None:
-        self._known.update((w, self._older[w]) for w in words if w in self._older)
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; a mark that ends a word is its own token, so the word is looked up without it."""
-        ends = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        plain = (words - ends).union({w[:-1] for w in ends}, {b".", b","}).difference(self._known)
-        self._recall(plain)
-        plain = list(plain.difference(self._known))
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[at : at + WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
-        self._known.update((w, self._known[w[:-1]] + self._known[w[-1:]]) for w in ends)
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text as bytes; a null text has none."""
-        split = []
-        for text in texts:
-            raw = (text or "").encode()
-            # Special tokens are matched before lower-casing.
-            split.append((raw if b"<|" in raw else raw.lower()).split())
+    def _look_up(self, words: list[str]) -> list[bytes | None]:
+        found = list(map(self._known.get, words))
+        for i, ids in enumerate(found):
+            if ids is None and (ids := self._older.get(words[i])) is not None:
+                found[i] = self._known[words[i]] = ids
+        return found
+
+    def _tokenize(self, words: list[str]) -> None:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at : at + WORDS_AT_ONCE]
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            raw = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = list(accumulate((4 * len(x) for x in ids), initial=0))
+            self._known.update((w, raw[a:b]) for w, a, b in zip(part, ends, ends[1:], strict=False))
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Punctuation that ends a word has its own tokens, so both parts are looked up apart."""
         if len(self._known) > CACHED_WORDS:
-            self._known, self._older = {}, self._known
-        new = set().union(*split).difference(self._known)
-        self._recall(new)
-        new.difference_update(self._known)
-        if new:
-            self._learn(new)
-        found = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        for word in new:
+            self._known, self._older = {"": b""}, self._known
+        found = self._look_up(words)
+        new = [i for i, ids in enumerate(found) if ids is None]
+        stems = [words[i].rstrip(punctuation) for i in new]
+        stems = [s if s[-1:].isalpha() and "<|" not in s else words[i] for s, i in zip(stems, new, strict=True)]
+        parts = list({*stems, *(words[i][len(s) :] for s, i in zip(stems, new, strict=True))})
+        self._tokenize([w for w, ids in zip(parts, self._look_up(parts), strict=True) if ids is None])
+        for s, i in zip(stems, new, strict=True):
+            word = words[i]
+            found[i] = self._known[word] = self._known[s] + self._known[word[len(s) :]]
+        for word in {*parts, *(words[i] for i in new)}:
             if len(word) > LONGEST_CACHED:
                 del self._known[word]
         return found
 
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
+        """The ids of each text as bytes; a null text has none."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded = words.flatten().dictionary_encode()
+        # Special tokens are matched before lower-casing.
+        different = pc.if_else(pc.match_substring(coded.dictionary, "<|"), coded.dictionary, pc.ascii_lower(coded.dictionary))
+        ids = pa.array(self._ids_of(different.to_pylist()), pa.large_binary()).take(coded.indices)
+        ends = np.r_[0, np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False))].astype(np.int64)
+        raw = memoryview(ids.buffers()[2] or b"")
+        cuts = ends[words.offsets.to_numpy()].tolist()
+        return [bytes(raw[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
@@ -81,6 +97,11 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def text_sizes(texts: pa.Array) -> list[int]:
+    """Bytes of each text; none for a null."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+
+
 def slices(sizes: Sequence[int], most: int) -> list[tuple[int, int]]:
     """Ranges of rows whose sizes add up to about ``most`` each, so that long texts are held one at a time."""
     out, start, held = [], 0, 0
