@@ -16,6 +16,7 @@ from tablewright.plans.cleaning import clean_records
 from tablewright.plans.layers import current_table, replace_table
 from tablewright.plans.publish import complete_versions, manifest_of, publish_version, read_published
 from tablewright.plans.staging import EMPLOYEE_COLUMNS, normalize, quarantine_rows, quarantined, typed_rows, winners
+from tablewright.sources.csv_files import read_csv_folder
 from tablewright.sources.csv_lines import feed_records
 from tablewright.sources.workspace import checkpoint_root
 from tablewright.sources.csv_sink import integers_with_nulls_as_double, write_sorted_csv
@@ -51,6 +52,15 @@ def raw_feed_load(spark: SparkSession, lines: DataFrame, root: str, spec: FeedSp
     return current_table(spark, root, "sources", "raw_data")
 
 
+def csv_folder_load(
+    spark: SparkSession, path: str, root: str, spec: FeedSpec = EMPLOYEE_SPEC, file_col: str | None = None
+) -> DataFrame:
+    """Make the records of a folder of CSV files the raw table of the layers under ``root``; return it."""
+    records = read_csv_folder(spark, path, spec.columns, spec.markers, file_col)
+    replace_table(spark, root, "sources", "raw_data", records)
+    return current_table(spark, root, "sources", "raw_data")
+
+
 def lines_rejected(lines: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> int:
     from tablewright.sources.csv_lines import malformed_lines
 
