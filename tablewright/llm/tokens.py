@@ -7,7 +7,7 @@ are the ids of its words, joined. Words repeat far more than texts do.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import accumulate, chain
 from string import punctuation
@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+#: What the last token of a word ends with.
+WORD_END = "</w>"
 #: Words in the younger half of the cache; when it is full it becomes the older half, whose words return only if used.
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 10_000
@@ -33,8 +35,8 @@ def default_vocabulary() -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does with whole texts.
 
-    For vocabularies that lower-case text, never let a token cross white space
-    and keep punctuation apart from letters.
+    For vocabularies that lower-case text, never let a token cross white space,
+    keep punctuation apart from letters and mark the tokens that end a word.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,38 +44,61 @@ class WordEncoder:
         self._known: dict[str, bytes] = {"": b""}
         self._older: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
-    def _look_up(self, words: list[str]) -> list[bytes | None]:
+    def _look_up(self, words: list[str]) -> tuple[list[bytes | None], list[int]]:
+        """The ids of each word, and the places of words not seen before."""
         found = list(map(self._known.get, words))
-        for i, ids in enumerate(found):
-            if ids is None and (ids := self._older.get(words[i])) is not None:
-                found[i] = self._known[words[i]] = ids
-        return found
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if self._older:
+            for i in new:
+                if (ids := self._older.get(words[i])) is not None:
+                    found[i] = self._known[words[i]] = ids
+            new = [i for i in new if found[i] is None]
+        return found, new
 
     def _tokenize(self, words: list[str]) -> None:
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            part = words[at : at + WORDS_AT_ONCE]
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            raw = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-            ends = list(accumulate((4 * len(x) for x in ids), initial=0))
-            self._known.update((w, raw[a:b]) for w, a, b in zip(part, ends, ends[1:], strict=False))
+        """Add the ids of ``words``. Those of letters alone go in as one text, cut again where a word's last token ends."""
+        rest = [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        for at in range(0, len(letters), WORDS_AT_ONCE):
+            part = letters[at : at + WORDS_AT_ONCE]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+            if len(ends) == len(part):
+                self._add(part, ids.tobytes(), ends.tolist())
+            else:  # a letter that the tokenizer's normal form takes apart ends a word early
+                rest += part
+        for at in range(0, len(rest), WORDS_AT_ONCE):
+            part = rest[at : at + WORDS_AT_ONCE]
+            each = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._add(part, np.fromiter(chain.from_iterable(each), "<u4").tobytes(), accumulate(4 * len(x) for x in each))
+
+    def _add(self, words: list[str], raw: bytes, ends: Iterable[int]) -> None:
+        start = 0
+        for word, end in zip(words, ends, strict=True):
+            self._known[word] = raw[start:end]
+            start = end
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         """The ids of each word. Punctuation that ends a word has its own tokens, so both parts are looked up apart."""
         if len(self._known) > CACHED_WORDS:
             self._known, self._older = {"": b""}, self._known
-        found = self._look_up(words)
-        new = [i for i, ids in enumerate(found) if ids is None]
+        found, new = self._look_up(words)
         stems = [words[i].rstrip(punctuation) for i in new]
         stems = [s if s[-1:].isalpha() and "<|" not in s else words[i] for s, i in zip(stems, new, strict=True)]
-        parts = list({*stems, *(words[i][len(s) :] for s, i in zip(stems, new, strict=True))})
-        self._tokenize([w for w, ids in zip(parts, self._look_up(parts), strict=True) if ids is None])
-        for s, i in zip(stems, new, strict=True):
-            word = words[i]
-            found[i] = self._known[word] = self._known[s] + self._known[word[len(s) :]]
-        for word in {*parts, *(words[i] for i in new)}:
+        tails = [words[i][len(s) :] for s, i in zip(stems, new, strict=True)]
+        parts = list({*stems, *tails})
+        self._tokenize([parts[i] for i in self._look_up(parts)[1]])
+        known = self._known
+        for stem, tail, i in zip(stems, tails, new, strict=True):
+            found[i] = known[stem] + known[tail] if tail else known[stem]
+            if tail and len(words[i]) <= LONGEST_CACHED:
+                known[words[i]] = found[i]
+        for word in parts:
             if len(word) > LONGEST_CACHED:
-                del self._known[word]
+                del known[word]
         return found
 
     def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
@@ -83,7 +108,7 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         # Special tokens are matched before lower-casing.
         different = pc.if_else(pc.match_substring(coded.dictionary, "<|"), coded.dictionary, pc.ascii_lower(coded.dictionary))
-        ids = pa.array(self._ids_of(different.to_pylist()), pa.large_binary()).take(coded.indices)
+        ids = pa.array(self._ids_of(different.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
         ends = np.r_[0, np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False))].astype(np.int64)
         raw = memoryview(ids.buffers()[2] or b"")
         cuts = ends[words.offsets.to_numpy()].tolist()

@@ -36,6 +36,13 @@ def test_odd_texts_encode_alike(odd_texts):
     assert found == [plain_ids(t) for t in odd_texts]
 
 
+def test_letters_that_fall_apart_encode_alike():
+    text = "plain \u0958\u0958 words क़लम İİ \uac00\u11a8 ﬁn around"
+    for texts in ([text], [text.replace("\u0958", "k")], text.split()):
+        found = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(default_vocabulary()).encode(texts)]
+        assert found == [plain_ids(t) for t in texts]
+
+
 @pytest.mark.parametrize("n", [1, 5, 255, 257, 4000, 700_000])
 def test_coder_round_trip(n):
     ids = (np.random.default_rng(n).exponential(40, n).astype(np.uint32)) % 500
