@@ -32,7 +32,7 @@ LOWEST = 1 << 31
 MOST_LANES = 4096
 CHECKPOINT = 512
 BLOCK_IDS = 1 << 21
-TEXT_AT_ONCE = 2_000_000
+TEXT_AT_ONCE = 4_000_000
 
 PLACES = ["file", "block", "start", "doc_ids", "lengths", "n_ids"]
 PLACE_SCHEMA = "file int, block int, start bigint, doc_ids array<{id}>, lengths array<bigint>, n_ids bigint"
@@ -151,6 +151,7 @@ def _count_ids(blocks: DataFrame, size: int) -> np.ndarray:
     """How often each id below ``size`` occurs in all blocks."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # this worker has no more texts to encode
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column(0):
