@@ -128,6 +128,11 @@ def search_keys(prints: np.ndarray, table: np.ndarray | None = None) -> tuple[np
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of signed fingerprints. Counted unsigned: of a negative number, numpy counts the bits of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _reach(prints: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join each group of a bucket, one fewer than it has members."""
     rest = prints
@@ -135,7 +140,7 @@ def _reach(prints: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             at = queue.pop()
-            near = np.bitwise_count(rest ^ at) <= most_bits
+            near = _apart(rest, at) <= most_bits
             if near.any():
                 found, rest = rest[near], rest[~near]
                 yield np.full(len(found), at), found
@@ -155,7 +160,7 @@ def _links(key: np.ndarray, fp: np.ndarray, most_bits: int) -> Iterator[tuple[np
         if not same.any():
             break
         a, b = fp[:-lag][same], fp[lag:][same]
-        near = np.bitwise_count(a ^ b) <= most_bits
+        near = _apart(a, b) <= most_bits
         yield a[near], b[near]
 
 

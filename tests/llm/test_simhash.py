@@ -77,6 +77,19 @@ def test_a_large_bucket_is_compared_in_blocks(spark):
     assert roots.select("root").distinct().count() == 1
 
 
+def test_fingerprints_that_differ_in_the_top_bit_are_linked(spark):
+    """Pairs that differ in bit 63 and up to three others, alone and in a bucket of many fingerprints."""
+    rng = random.Random(6)
+    pairs = []
+    for i in range(200):
+        a = rng.getrandbits(64) if i < 160 else rng.getrandbits(18) << 46
+        pairs.append((a, a ^ 1 << 63 ^ sum(1 << b for b in rng.sample(range(63), i % 4))))
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    prints = {signed(p) for pair in pairs for p in pair}
+    roots = {r["node"]: r["root"] for r in connected_components(near_fingerprints(spark.createDataFrame([(p,) for p in prints], "fp bigint"))).collect()}
+    assert all(signed(a) in roots and roots[signed(a)] == roots.get(signed(b)) for a, b in pairs)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 200)] + [(500, i) for i in range(501, 700)] + [(7, 7), (8, None)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
