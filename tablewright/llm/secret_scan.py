@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex", "guess")
 
 #: A credential word, an optional name after it, and the value assigned to it.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|private_?key)["']?\x20*(?::|=|\x20is\x20)\x20*(?:"([^"\s]{6,64})"|'([^'\s]{6,64})'|([^\s"'<>]{6,64}))""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|private_?key)["']?\x20*(?::|=|\x20is\x20)\x20*(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)'|([^\s"'<>]{6,}+))""",
     re.IGNORECASE | re.ASCII,
 )
 #: Powers of ten of the guesses that make a value a secret.
@@ -98,7 +98,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         group = next(i for i in (1, 2, 3) if match[i] is not None)
         start, end = match.span(group)
         end = start + len(match[group].rstrip(".,;:!?)"))
-        if all(end <= a or b <= start for _, a, b in known) and guess_cost(text[start:end]) >= least_guesses:
+        if not any(a <= start < b for _, a, b in known) and guess_cost(text[start:end]) >= least_guesses:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
