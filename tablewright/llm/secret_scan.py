@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from math import log10
@@ -46,8 +47,21 @@ COMMON_WORDS = (
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d[-/.]?[0-3]\d)?|[0-3]\d[-/.]?[01]\d[-/.]?(?:19|20)?\d\d")
 DATE_GUESSES = log10(365 * 120)
-#: An unlisted run of letters costs no more than this: it may be a word of some language.
-UNLISTED_WORD = 6.0
+#: An unlisted run of letters may be a word of some language. It costs this, and more for each pair of letters, the rarer the pair.
+UNLISTED_WORD = 3.0
+#: For each letter from a to z, how rare each letter is after it in words of several European languages, in thirds of a power of ten.
+LETTER_PAIRS = (
+    "84448656485342948343556857 35872988379377389346389969 39593993394499298463499968 38751767279567389448466957 46435657588443657234656567 "
+    "39993389299398399364399969 39982953399474499346399969 27872898299666299464496959 46344558997442358433849796 27962979477797277769279999 "
+    "37971796297485479535497959 37752778297369379854469939 24792899299847339859499969 38433527486785488832668968 65457657586332449344355768 "
+    "39882994399389349254499979 69999999599799997999099999 36552757396655369534567958 48483784396557447832496968 38692894299578389344497957 "
+    "44454659487342749333979788 29991999299899399799799979 27662794297574379547899969 39393795299979527992597769 35453767398444349424586986 "
+    "38761895399587478686496944"
+).split()
+#: Pairs this frequent are no sign of chance, and cost the least.
+USUAL_PAIR, LEAST_PAIR = 2.5, 0.5
+#: Words, dates and walks are looked for up to this length; repeats have any length.
+LONGEST_SPAN = 20
 
 
 @lru_cache(maxsize=1)
@@ -55,34 +69,55 @@ def _ranks() -> dict[str, float]:
     return {word: log10(2 + rank) for rank, word in enumerate(COMMON_WORDS)}
 
 
+@lru_cache(maxsize=4096)
+def _pair_cost(a: str, b: str) -> float:
+    """log10 of the guesses that letter ``b`` adds after ``a``. Accents don't count; letters of other alphabets cost little."""
+    x, y = (ord(unicodedata.normalize("NFKD", c)[0].lower()[0]) - ord("a") for c in (a, b))
+    rare = int(LETTER_PAIRS[x][y]) - USUAL_PAIR if 0 <= x < 26 and 0 <= y < 26 else 0
+    return max(LEAST_PAIR, rare) / 3
+
+
 def _span_cost(value: str, start: int, end: int) -> float:
-    """log10 of the guesses for one span as a word, date, repeat or keyboard walk; infinite if it is none."""
+    """log10 of the guesses for one span as a listed word, date or keyboard walk; infinite if it is none."""
     part = value[start:end]
     low = part.lower()
     cost = _ranks().get(low, float("inf"))
     if part != low:
         cost += log10(2)
     if len(part) >= 3:
-        if len(set(part)) == 1:
-            cost = min(cost, log10(95 * len(part)))
         if any(low in row or low[::-1] in row for row in KEYBOARD_ROWS):
             cost = min(cost, log10(80 * len(part)))
-        if part.isalpha():
-            cost = min(cost, UNLISTED_WORD)
     if DATE.fullmatch(part):
         cost = min(cost, DATE_GUESSES)
     return cost
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
-    best = [0.0]
+def guess_cost(value: str, enough: float = float("inf")) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes.
+
+    Stops where no segmentation can stay below ``enough``, and then returns
+    some figure that isn't below it.
+    """
+    best, pairs = [0.0], [0.0]
+    letters = same = 0  # where the current run of letters, and of one character, began
     for end in range(1, len(value) + 1):
         last = value[end - 1]
+        if end > 1 and last != value[end - 2]:
+            same = end - 1
+        if not last.isalpha():
+            letters = end
+        pairs.append(pairs[-1] + (_pair_cost(value[end - 2], last) if end - 1 > letters else 0))
         free = 1.0 if last.isdigit() else log10(26) if last.isascii() and last.isalpha() else log10(33)
+        first = max(0, end - LONGEST_SPAN)
         options = [best[end - 1] + free]
-        options += [best[start] + _span_cost(value, start, end) for start in range(max(0, end - 20), end - 1)]
+        options += [best[start] + _span_cost(value, start, end) for start in range(first, end - 1)]
+        options += [best[start] + UNLISTED_WORD + pairs[end] - pairs[start + 1] for start in range(max(first, letters), end - 2)]
+        # One repeat is cheaper than two, so it begins where the run does or where a span from before the run ends.
+        options += [best[start] + log10(95 * (end - start)) for start in range(same, min(same + LONGEST_SPAN, end - 2))]
         best.append(min(options))
+        # Every segmentation has a border among the last places, or a repeat across them that costs more than the last.
+        if end >= LONGEST_SPAN and min(best[-LONGEST_SPAN:]) >= enough:
+            return best[-1]
     return best[-1]
 
 
@@ -98,7 +133,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         group = next(i for i in (1, 2, 3) if match[i] is not None)
         start, end = match.span(group)
         end = start + len(match[group].rstrip(".,;:!?)"))
-        if not any(a <= start < b for _, a, b in known) and guess_cost(text[start:end]) >= least_guesses:
+        if not any(a <= start < b for _, a, b in known) and guess_cost(text[start:end], least_guesses) >= least_guesses:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
