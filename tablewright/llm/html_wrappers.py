@@ -232,15 +232,12 @@ class Wrapper:
     def article_paths(self) -> list[str]:
         """Paths of the text slots that hold the article."""
         plain = [p for p in self.text_paths() if not is_furniture(p)]
-        inside = [p for p in plain if ARTICLE_TAGS & _tags(p)]
-        if inside:
-            return inside
 
         def told(path: str) -> bool:
             mark, size, linked, pages = self.slots[path]
             return linked <= MOST_LINKED * size and (mark is None or pages < 3)
 
-        return [p for p in plain if told(p)]
+        return [p for p in plain if ARTICLE_TAGS & _tags(p) or told(p)]
 
     def dump(self) -> str:
         return json.dumps([self.nodes, self.slots])
@@ -311,7 +308,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     def main_text(page: pd.Series, paths: pd.Series) -> pd.Series:
         def one(page: str | None, paths) -> str:
             held = set(paths) if paths is not None else ()
-            return " ".join(text for path, text, _ in parse(page)[1] if path in held)
+            found = [x for x in parse(page)[1] if x[0] in held]
+            # Of a page with text in an article element, only that.
+            found = [x for x in found if ARTICLE_TAGS & _tags(x[0])] or found
+            return " ".join(text for _, text, _ in found)
 
         return pd.Series([one(*x) for x in zip(page, paths, strict=True)], dtype=object)
 

@@ -61,3 +61,15 @@ def test_articles_of_two_templates(spark):
         assert found[100 + i] == f"Story {i} goes on é {i}"
     assert (found[200], found[201], found[202]) == ("", "", "just text")
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def texts_of(spark, pages: list[tuple[str, str]]) -> list[str]:
+    rows = [(i, *page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_pages_of_an_older_template_keep_their_text(spark):
+    """Some pages of a host have an article element, others have none."""
+    pages = [(url, f"<body><article><p>New {i}</p></article><p>Beside {i}</p></body>" if i % 2 else f"<body><div><p>Old {i}</p></div></body>") for url in ("http://a.example/", "none") for i in range(20)]
+    assert texts_of(spark, pages) == [f"New {i}" if i % 2 else f"Old {i}" for _ in range(2) for i in range(20)]
