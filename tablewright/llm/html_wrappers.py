@@ -2,11 +2,15 @@
 
 Pages of a host come from the same templates. A wrapper is a regular
 expression over their elements, without alternatives: children in order, each
-perhaps optional or repeated, with text slots at the leaves. It starts as the
-first page and is aligned with one page after another; what one side lacks
-becomes optional, what follows itself becomes a repeated group, and text that
-differs becomes a slot. The wrapper then tells which slots hold the article
-and which are menus, notices or other furniture.
+perhaps optional or repeated, with texts at the leaves. Texts that most pages
+of the host repeat in the same kind of place, outside article elements, are
+constant parts of the expression; all others are slots. It starts as the first page and is aligned
+with one page after another; what one side lacks becomes optional, and what
+follows itself becomes a repeated group.
+
+Each page is then matched against its host's expression, and keeps the texts
+in slots that hold article text. Names of elements are only a hint: one that
+says "sidebar" doesn't count where the element holds most of its pages' text.
 
 Every task builds wrappers from its own pages; the partial wrappers of a host,
 one per task at most, are aligned in turn.
@@ -20,9 +24,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +60,14 @@ FURNITURE_NAMES = frozenset(
 )
 PAGE_HEADER = frozenset("header masthead".split())
 ARTICLE_TAGS = frozenset("article main".split())
-#: Wrappers without an article element: slots with more of their text in links than this are menus.
+#: Outside article elements, slots with more of their text in links than this are menus.
 MOST_LINKED = 0.5
+#: A text is constant if more than this share of the pages with text in the same kind of place have it, and so many pages at least.
+CONSTANT_SHARE, LEAST_PAGES = 0.5, 3
+#: An element that holds more than this share of its pages' text is no furniture, whatever its name.
+MOST_HELD = 0.5
+#: So many page shapes are kept before they are aligned.
+HELD_SHAPES = 500
 
 
 def _signature(tag: str, rest: str) -> str:
@@ -119,10 +131,22 @@ def parse(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
     return events, blocks
 
 
-# A wrapper is a list of nodes [name, optional, repeated, children]; a text slot is named "#", a repeated group "()".
+def _mark(path: str, text: str = "") -> int:
+    return xxhash.xxh64_intdigest(f"{path}\0{text}".encode("utf-8", "replace")) >> 1
+
+
+def _with_constants(events: list[str], blocks: list[tuple[str, str, int]], constants: frozenset[int]) -> tuple[tuple[str, ...], list[int]]:
+    """The events with constant texts named by their marks, and the places in ``blocks`` of all other texts."""
+    marks = [_mark(path, text) for path, text, _ in blocks]
+    names = iter(f"={m}" if m in constants else "#" for m in marks)
+    return tuple(next(names) if e == "#" else e for e in events), [i for i, m in enumerate(marks) if m not in constants]
+
+
+# A wrapper is a list of nodes [name, optional, repeated, children]; a text slot is named "#", a constant text "=" and its mark,
+# a repeated group "()". The children of a slot are what it holds, which is added up where slots are joined.
 
 
-def _tree(events: list[str]) -> list:
+def _tree(events: tuple[str, ...], held: Iterator[list]) -> list:
     root: list = []
     stack = [root]
     for event in events:
@@ -130,7 +154,9 @@ def _tree(events: list[str]) -> list:
             done = stack.pop()
             done[:] = fold(done)
         elif event == "#":
-            stack[-1].append(["#", False, False, []])
+            stack[-1].append(["#", False, False, next(held)])
+        elif event[0] == "=":
+            stack[-1].append([event, False, False, []])
         else:
             node = [event, False, False, []]
             stack[-1].append(node)
@@ -139,7 +165,11 @@ def _tree(events: list[str]) -> list:
 
 
 def _shape(node: list) -> str:
-    return node[0] if node[0] != "()" else "(" + " ".join(map(_shape, node[3])) + ")"
+    """What tells a node from others beside it: its name, and the constant texts right in it."""
+    name, _, _, children = node
+    if name == "#":
+        return name
+    return name + "".join(x[0] for x in children if x[0][0] == "=") if name != "()" else "(" + " ".join(map(_shape, children)) + ")"
 
 
 def fold(nodes: list) -> list:
@@ -166,15 +196,17 @@ def fold(nodes: list) -> list:
 
 
 def _join(a: list, b: list) -> list:
-    return [a[0], a[1] or b[1], a[2] or b[2], align(a[3], b[3])]
+    held = [x + y for x, y in zip(a[3], b[3], strict=True)] if a[0] == "#" else align(a[3], b[3])
+    return [a[0], a[1] or b[1], a[2] or b[2], held]
 
 
 def align(a: list, b: list) -> list:
     """One list of nodes that describes both: common nodes are joined, the others become optional."""
-    if a == b:
-        return a
+    shapes = [*map(_shape, a)], [*map(_shape, b)]
+    if shapes[0] == shapes[1]:
+        return [_join(x, y) for x, y in zip(a, b, strict=True)]
     out: list = []
-    for kind, i, j, k, m in SequenceMatcher(None, [*map(_shape, a)], [*map(_shape, b)], autojunk=False).get_opcodes():
+    for kind, i, j, k, m in SequenceMatcher(None, *shapes, autojunk=False).get_opcodes():
         if kind == "equal":
             out += [_join(x, y) for x, y in zip(a[i:j], b[k:m], strict=True)]
         else:
@@ -182,86 +214,144 @@ def align(a: list, b: list) -> list:
     return fold(out)
 
 
+def match(nodes: list, page: list) -> Iterator[tuple[list, list]]:
+    """(slot of the expression, slot of the page) for all texts of a page that have a place in the expression."""
+    shapes = [*map(_shape, nodes)], [*map(_shape, page)]
+    runs = [(0, 0, len(page))] if shapes[0] == shapes[1] else SequenceMatcher(None, *shapes, autojunk=False).get_matching_blocks()
+    for i, j, n in runs:
+        for x, y in zip(nodes[i : i + n], page[j : j + n], strict=True):
+            if y[0] == "#":
+                yield x, y
+            else:
+                yield from match(x[3], y[3])
+
+
 class Wrapper:
-    """The wrapper of a host so far, with what its text slots hold."""
+    """The wrapper of a host so far, with how much text its slots hold: characters, and those in links."""
 
-    def __init__(self, nodes: list | None = None, slots: dict | None = None) -> None:
+    def __init__(self, nodes: list | None = None, named: dict | None = None) -> None:
         self.nodes = nodes
-        #: By path: [checksum of the text if it is always the same, characters, linked characters, pages].
-        self.slots: dict[str, list] = slots or {}
-        self._seen: set[int] = set()
+        #: By path of elements whose names hint at furniture: pages with the element, and the sum of its shares of their text.
+        self.named: dict[str, list] = named or {}
+        self._shapes: dict[tuple[str, ...], list[list[int]]] = {}
 
-    def add(self, page: str | None) -> None:
+    def add(self, page: str | None, constants: frozenset[int] = frozenset()) -> None:
         events, blocks = parse(page)
         if not blocks:
             return
-        if (shape := hash(tuple(events))) not in self._seen:
-            self._seen.add(shape)
-            tree = _tree(events)
+        events, varying = _with_constants(events, blocks, constants)
+        held = self._shapes.setdefault(events, [[0, 0] for _ in varying])
+        for sums, i in zip(held, varying, strict=True):
+            sums[0] += len(blocks[i][1])
+            sums[1] += blocks[i][2]
+        self._count({path: [1, share] for path, share in _named_shares(blocks, varying).items()})
+        if len(self._shapes) >= HELD_SHAPES:
+            self._settle()
+
+    def _settle(self) -> None:
+        for events, held in self._shapes.items():
+            tree = _tree(events, iter(held))
             self.nodes = tree if self.nodes is None else align(self.nodes, tree)
-        texts: dict[str, list] = {}
-        for path, text, linked in blocks:
-            held = texts.setdefault(path, [0, 0, 0, 1])
-            held[0] = zlib.crc32(text.encode("utf-8", "replace"), held[0])
-            held[1] += len(text)
-            held[2] += linked
-        self._count(texts)
+        self._shapes.clear()
+
+    def _count(self, named: dict[str, list]) -> None:
+        for path, sums in named.items():
+            self.named[path] = [x + y for x, y in zip(self.named.get(path, (0, 0)), sums, strict=True)]
 
     def merge(self, other: Wrapper) -> None:
         self.nodes = align(self.nodes, other.nodes) if self.nodes is not None else other.nodes
-        self._count(other.slots)
+        self._count(other.named)
 
-    def _count(self, texts: dict[str, list]) -> None:
-        for path, (mark, *sums) in texts.items():
-            held = self.slots.setdefault(path, [mark, 0, 0, 0])
-            held[0] = mark if held[0] == mark else None
-            held[1:] = [x + y for x, y in zip(held[1:], sums, strict=True)]
+    def chosen(self) -> list:
+        """The expression with 1 in all slots that hold article text, and 0 in the others."""
+        furniture = set(self.named)
 
-    def text_paths(self) -> list[str]:
-        """Paths of all text slots of the expression."""
-
-        def walk(nodes: list, above: tuple) -> Iterator[str]:
-            for name, _, _, children in nodes:
+        def walk(nodes: list, above: tuple) -> list:
+            out = []
+            for name, optional, repeated, held in nodes:
                 if name == "#":
-                    yield ">".join(above)
+                    path = ">".join(above)
+                    is_menu = held[1] > MOST_LINKED * held[0] and not in_article(path)
+                    held = [int(not is_menu and furniture.isdisjoint(named_elements(path)))]
                 else:
-                    yield from walk(children, above if name == "()" else (*above, name))
-
-        return sorted(set(walk(self.nodes or [], ())))
+                    held = walk(held, above if name == "()" else (*above, name))
+                out.append([name, optional, repeated, held])
+            return out
 
-    def article_paths(self) -> list[str]:
-        """Paths of the text slots that hold the article."""
-        plain = [p for p in self.text_paths() if not is_furniture(p)]
-
-        def told(path: str) -> bool:
-            mark, size, linked, pages = self.slots[path]
-            return linked <= MOST_LINKED * size and (mark is None or pages < 3)
-
-        return [p for p in plain if ARTICLE_TAGS & _tags(p) or told(p)]
+        return walk(self.nodes or [], ())
 
     def dump(self) -> str:
-        return json.dumps([self.nodes, self.slots])
+        self._settle()
+        return json.dumps([self.nodes, self.named])
 
     @classmethod
     def load(cls, text: str) -> Wrapper:
         return cls(*json.loads(text))
 
 
-def _tags(path: str) -> set[str]:
-    return {x.split(".")[0] for x in path.split(">")}
+@lru_cache(maxsize=10_000)
+def in_article(path: str) -> bool:
+    return any(x.split(".")[0] in ARTICLE_TAGS for x in path.split(">"))
 
 
-def is_furniture(path: str) -> bool:
-    """Whether an element on the way to a text marks it as something else than article text."""
-    in_article = False
-    for element in path.split(">"):
+@lru_cache(maxsize=10_000)
+def named_elements(path: str) -> tuple[str, ...]:
+    """Paths of the elements on the way to a text whose tag or names hint that it isn't article text."""
+    found = []
+    inside = False
+    elements = path.split(">")
+    for depth, element in enumerate(elements, 1):
         tag, *names = element.split(".")
-        in_article = in_article or tag in ARTICLE_TAGS
-        if tag in FURNITURE_TAGS or (tag not in ("html", "body", *ARTICLE_TAGS) and FURNITURE_NAMES & set(names)):
-            return True
-        if not in_article and PAGE_HEADER & {tag, *names}:
-            return True
-    return False
+        inside = inside or tag in ARTICLE_TAGS
+        by_name = tag not in ("html", "body", *ARTICLE_TAGS) and FURNITURE_NAMES & set(names)
+        if tag in FURNITURE_TAGS or by_name or (not inside and PAGE_HEADER & {tag, *names}):
+            found.append(">".join(elements[:depth]))
+    return tuple(found)
+
+
+def _named_shares(blocks: list[tuple[str, str, int]], varying: list[int]) -> dict[str, float]:
+    """For each element with a hint in its name, its share of the page's article elements, or else of all text that is neither constant nor linked."""
+    shares = {element: 0.0 for path, _, _ in blocks for element in named_elements(path)}
+    if not shares:
+        return shares
+    plain = [(path, len(text)) for path, text, linked in (blocks[i] for i in varying) if linked <= MOST_LINKED * len(text)]
+    plain = [x for x in plain if in_article(x[0])] or plain
+    total = sum(size for _, size in plain)
+    for path, size in plain:
+        for element in named_elements(path):
+            shares[element] += size / total
+    return shares
+
+
+@lru_cache(maxsize=64)
+def _expression(wrapper: bytes) -> tuple[list, frozenset[int], frozenset[str]]:
+    """A host's expression, its constant texts, and the paths of its chosen slots."""
+    nodes, constants = json.loads(zlib.decompress(wrapper))
+
+    def paths(nodes: list, above: tuple) -> Iterator[str]:
+        for name, _, _, held in nodes:
+            if name != "#":
+                yield from paths(held, above if name == "()" else (*above, name))
+            elif held[0]:
+                yield ">".join(above)
+
+    return nodes, frozenset(constants), frozenset(paths(nodes, ()))
+
+
+def article_text(page: str | None, wrapper: bytes | None) -> str:
+    """The texts of a page in the chosen slots of its host's expression; of a page with text in an article element, only those in it."""
+    events, blocks = parse(page)
+    if not blocks or wrapper is None:
+        return ""
+    nodes, constants, paths = _expression(wrapper)
+    events, varying = _with_constants(events, blocks, constants)
+    # A text without a place of its own is judged by the slots below the same elements.
+    taken = {i: blocks[i][0] in paths for i in varying}
+    for slot, own in match(nodes, _tree(events, iter([(i,)] for i in varying))):
+        taken.update(dict.fromkeys(own[3][0], bool(slot[3][0])))
+    found = [blocks[i] for i in varying if taken[i]]
+    found = [x for x in found if in_article(x[0])] or found
+    return " ".join(text for _, text, _ in found)
 
 
 def host_of(url: str = "url") -> Column:
@@ -269,25 +359,60 @@ def host_of(url: str = "url") -> Column:
     return F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def learn_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, wrapper, paths) of every host: its expression, and the paths of the slots that hold articles."""
+def constant_texts(pages: DataFrame) -> DataFrame:
+    """(host, constants) of ``pages`` (host, html): marks of the texts that most pages of the host have in the same kind of place.
+
+    Texts in article elements are never constant: the page itself says that
+    they belong to the article. Pages of a host with the same texts count as
+    one. Each kind of place has at most a few constant texts, so the lists stay short.
+    """
+    text = pa.struct([("path", pa.int64()), ("text", pa.int64())])
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies, texts = [], []
+            for page in batch.column(1):
+                blocks = parse(page.as_py())[1]
+                marks = [(_mark(path), _mark(path, text)) for path, text, _ in blocks]
+                copies.append(xxhash.xxh64_intdigest(repr(marks)) >> 1)
+                # Without a text, the path itself is counted.
+                outside = [m for m, (path, _, _) in zip(marks, blocks, strict=True) if not in_article(path)]
+                texts.append([{"path": p, "text": t} for p, t in {*outside, *((p, None) for p, _ in outside)}])
+            yield pa.record_batch([batch.column(0), pa.array(copies, pa.int64()), pa.array(texts, pa.list_(text))], ["host", "copy", "texts"])
+
+    found = pages.mapInArrow(marked, "host string, copy bigint, texts array<struct<path bigint, text bigint>>").dropDuplicates(["host", "copy"])
+    counted = found.select("host", F.explode("texts").alias("at")).groupBy("host", "at.path", "at.text").agg(F.count("*").alias("pages"))
+    frequent = counted.where(F.col("pages") >= LEAST_PAGES)
+    all_pages = frequent.where("text is null").select("host", "path", F.col("pages").alias("all_pages"))
+    constant = frequent.where("text is not null").join(all_pages, ["host", "path"]).where(F.col("pages") > CONSTANT_SHARE * F.col("all_pages"))
+    return constant.groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("constants"))
+
+
+def learn_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, wrapper) of ``pages`` (host, html, constants): the compressed expression of every host, with its chosen slots and constant texts."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, Wrapper] = {}
+        wrappers: dict[str, tuple[Wrapper, frozenset[int]]] = {}
         for batch in batches:
-            for host, page in zip(batch.column(0), batch.column(1), strict=True):
-                wrappers.setdefault(host.as_py(), Wrapper()).add(page.as_py())
-        found = {h: w.dump() for h, w in wrappers.items() if w.nodes}
-        yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.string())], ["host", "wrapper"])
+            for host, page, constants in zip(*batch.columns, strict=True):
+                if (name := host.as_py()) not in wrappers:
+                    wrappers[name] = Wrapper(), frozenset(constants.as_py() or ())
+                wrapper, known = wrappers[name]
+                wrapper.add(page.as_py(), known)
+        found = [(h, w.dump(), sorted(known)) for h, (w, known) in wrappers.items()]
+        columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.list_(pa.int64())))]
+        yield pa.record_batch(columns, ["host", "wrapper", "constants"])
 
     def whole(table: pa.Table) -> pa.Table:
         wrapper = Wrapper()
         for part in sorted(table["wrapper"].to_pylist()):
-            wrapper.merge(Wrapper.load(part))
-        return pa.table({"host": table["host"][:1], "wrapper": [wrapper.dump()], "paths": pa.array([wrapper.article_paths()], pa.list_(pa.string()))})
+            if (other := Wrapper.load(part)).nodes:
+                wrapper.merge(other)
+        packed = zlib.compress(json.dumps([wrapper.chosen(), table["constants"][0].as_py()]).encode())
+        return pa.table({"host": table["host"][:1], "wrapper": pa.array([packed], pa.binary())})
 
-    parts = pages.select(host_of(url_col).alias("host"), F.col(html_col).cast("string")).mapInArrow(partial, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(whole, "host string, wrapper string, paths array<string>")
+    parts = pages.select("host", "html", "constants").mapInArrow(partial, "host string, wrapper string, constants array<bigint>")
+    return parts.groupBy("host").applyInArrow(whole, "host string, wrapper binary")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -296,23 +421,21 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     Null, empty and textless pages give an empty text; pages without a host
     share one wrapper. Repeated rows each get a row, and an empty table none.
     """
-    # Written first, so that Spark knows the size of the lists and broadcasts them only if they are small.
-    path = new_run_dir(pages.sparkSession, "wrappers")
-    learn_wrappers(pages, url_col, html_col).write.parquet(path)
-    lists = pages.sparkSession.read.parquet(path).select("host", "paths")
     kept = [c for c in pages.columns if c not in (html_col, "text")]
     rows = pages.select(F.struct(*kept).alias("page"), F.col(html_col).cast("string").alias("html"), host_of(url_col).alias("host"))
-    joined = rows.join(lists, "host", "left")
 
-    @F.pandas_udf("string")
-    def main_text(page: pd.Series, paths: pd.Series) -> pd.Series:
-        def one(page: str | None, paths) -> str:
-            held = set(paths) if paths is not None else ()
-            found = [x for x in parse(page)[1] if x[0] in held]
-            # Of a page with text in an article element, only that.
-            found = [x for x in found if ARTICLE_TAGS & _tags(x[0])] or found
-            return " ".join(text for _, text, _ in found)
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        """Written first, so that Spark knows the size of the lists and broadcasts them only if they are small."""
+        path = new_run_dir(pages.sparkSession, name)
+        found.write.parquet(path)
+        return pages.sparkSession.read.parquet(path)
 
-        return pd.Series([one(*x) for x in zip(page, paths, strict=True)], dtype=object)
+    sources = rows.select("host", "html")
+    constants = stored(constant_texts(sources), "constant_texts")
+    wrappers = stored(learn_wrappers(sources.join(constants, "host", "left")), "wrappers")
+
+    @F.pandas_udf("string")
+    def main_text(page: pd.Series, wrapper: pd.Series) -> pd.Series:
+        return pd.Series([article_text(*x) for x in zip(page, wrapper, strict=True)], dtype=object)
 
-    return joined.select("page", main_text("html", "paths").alias("text")).select("page.*", "text")
+    return rows.join(wrappers, "host", "left").select("page", main_text("html", "wrapper").alias("text")).select("page.*", "text")

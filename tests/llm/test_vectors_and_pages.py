@@ -69,6 +69,17 @@ def texts_of(spark, pages: list[tuple[str, str]]) -> list[str]:
     return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
 
 
+def test_repeated_notices_beside_paragraphs_are_left_out(spark):
+    """A notice without any name, in the same kind of element as the article's own paragraphs."""
+    page = "<body><p>Read our terms.</p><p>News {i} Body {i}</p><p>End {i}</p></body>"
+    assert texts_of(spark, [("http://a.example/", page.replace("{i}", str(i))) for i in range(20)]) == [f"News {i} Body {i} End {i}" for i in range(20)]
+
+
+def test_slots_of_one_kind_are_told_apart_by_position(spark):
+    page = "<body><ul><li><a href=x>Topic {i}</a></ul><h1>News {i}</h1><ul><li>First fact {i}</ul></body>"
+    assert texts_of(spark, [("http://a.example/", page.replace("{i}", str(i))) for i in range(20)]) == [f"News {i} First fact {i}" for i in range(20)]
+
+
 def test_pages_of_an_older_template_keep_their_text(spark):
     """Some pages of a host have an article element, others have none."""
     pages = [(url, f"<body><article><p>New {i}</p></article><p>Beside {i}</p></body>" if i % 2 else f"<body><div><p>Old {i}</p></div></body>") for url in ("http://a.example/", "none") for i in range(20)]
