@@ -264,7 +264,7 @@ class Wrapper:
 
     def chosen(self) -> list:
         """The expression with 1 in all slots that hold article text, and 0 in the others."""
-        furniture = set(self.named)
+        furniture = {path for path, (pages, shares) in self.named.items() if shares <= MOST_HELD * pages}
 
         def walk(nodes: list, above: tuple) -> list:
             out = []

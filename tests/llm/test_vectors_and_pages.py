@@ -84,3 +84,9 @@ def test_pages_of_an_older_template_keep_their_text(spark):
     """Some pages of a host have an article element, others have none."""
     pages = [(url, f"<body><article><p>New {i}</p></article><p>Beside {i}</p></body>" if i % 2 else f"<body><div><p>Old {i}</p></div></body>") for url in ("http://a.example/", "none") for i in range(20)]
     assert texts_of(spark, pages) == [f"New {i}" if i % 2 else f"Old {i}" for _ in range(2) for i in range(20)]
+
+
+def test_names_of_layout_containers_do_not_empty_pages(spark):
+    page = """<body><div class="site has-comments"><div class="content no-sidebar"><h1>News {i}</h1><p>A long enough story {i}</p></div>
+<div class="sidebar"><p>Aside {i}</p></div></div></body>"""
+    assert texts_of(spark, [("http://a.example/", page.replace("{i}", str(i))) for i in range(20)]) == [f"News {i} A long enough story {i}" for i in range(20)]
