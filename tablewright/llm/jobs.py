@@ -12,6 +12,7 @@ from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality_model import score_quality, train_quality_model
 from tablewright.llm.quality_rules import quality_verdicts
 from tablewright.llm.secret_scan import KINDS, scan_secrets
+from tablewright.llm.sharding import shard_documents
 from tablewright.llm.simhash import simhash_components
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.llm.vector_dedup import near_vectors
@@ -85,3 +86,12 @@ def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether the quality rules keep it."""
     found = quality_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return found.withColumnRenamed("id", "doc_id").drop("row")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of every document, with shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    return shard_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
