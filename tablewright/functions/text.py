@@ -41,3 +41,8 @@ def title_case(c: str | Column) -> Column:
     lower-case every other letter; non-letters are kept. Idempotent."""
     pieces = F.split(as_column(c), WORD_START)
     return F.array_join(F.transform(pieces, F.initcap), "")
+
+
+def text_format(c: str | Column) -> Column:
+    """How a text is written: each digit becomes 9 and each run of letters one a; the rest stays."""
+    return F.regexp_replace(F.regexp_replace(as_column(c), r"\p{L}+", "a"), "[0-9]", "9")

@@ -81,6 +81,12 @@ def first_date_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.first_distinct(_marked(spark, data_dir), S.date_column, S.order, 20)
 
 
+def format_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which the feed writes its dates and numbers, and how many such values cleaning loses."""
+    parsers = {S.date_column: parse_date(S.date_column, S.date_formats), **{c: to_number(c) for c in S.numeric}}
+    return profile.format_inventory(_marked(spark, data_dir), parsers, S.order)
+
+
 def first_seen_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct department and country texts, NULL included, in first-seen order."""
     return profile.first_seen_distinct(_marked(spark, data_dir), [S.category, "country"], S.order)

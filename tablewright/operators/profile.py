@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import to_number
-from tablewright.functions.text import is_blank
+from tablewright.functions.text import is_blank, text_format
 from tablewright.operators.numbering import number_rows
 
 
@@ -210,3 +210,17 @@ def value_bands(df: DataFrame, value: str, width: float, group_by: Sequence[str]
     start = (F.floor(v / F.lit(float(width))) * F.lit(float(width))).cast("double")
     counted = df.groupBy(*group_by, start.alias("band_start")).agg(F.count(F.lit(1)).alias(name))
     return counted.select(*group_by, "band_start", (F.col("band_start") + F.lit(float(width))).alias("band_end"), name)
+
+
+def format_inventory(df: DataFrame, parsers: dict[str, Column], order: str) -> DataFrame:
+    """(column_name, format, rows, lost, lost_example) for every way in which the columns' texts are written.
+
+    ``parsers`` holds what each column is parsed into; a text is lost if that is
+    NULL. The example is the lost text that comes first in ``order``. One pass;
+    the counts are combined before they are shuffled.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"), parsed.isNull().alias("lost")) for c, parsed in parsers.items()]
+    found = df.select(F.col(order).alias("__order"), F.inline(F.array(*cells))).where("text is not null")
+    return found.groupBy("column_name", text_format("text").alias("format")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("lost").alias("lost"), F.min(F.when(F.col("lost"), F.struct("__order", "text"))).alias("__first")
+    ).select("column_name", "format", "rows", "lost", F.col("__first.text").alias("lost_example"))

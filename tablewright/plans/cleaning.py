@@ -34,8 +34,9 @@ def fill_missing_text(feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFr
     return feed.withColumns({c: F.coalesce(F.col(c), F.lit(COMPAT_MISSING_TEXT)) for c in spec.columns})
 
 
-def feed_fields(feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
-    return feed.select(spec.order, *spec.columns)
+def feed_fields(feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The arrival order and the data fields, with the columns ``keep`` besides."""
+    return feed.select(*keep, spec.order, *spec.columns)
 
 
 def exact_duplicate_removal(marked: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
@@ -45,15 +46,15 @@ def exact_duplicate_removal(marked: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -
     return drop_exact_duplicates(feed_fields(marked, spec), spec.columns, spec.order)
 
 
-def first_row_per_raw_key(marked: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
-    """The earliest row per raw key text, after exact-copy removal.
+def first_row_per_raw_key(marked: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, within: tuple[str, ...] = ()) -> DataFrame:
+    """The earliest row per raw key text, after exact-copy removal; for each value of the columns ``within``.
 
     A row removed as an exact copy always shares its key with an earlier row,
     so keeping the earliest row per key of the whole table keeps exactly the
     rows that exact-copy removal followed by key dedup would keep. One
     aggregation therefore does both steps.
     """
-    return keep_first_per_key(feed_fields(marked, spec), [spec.key], spec.order)
+    return keep_first_per_key(feed_fields(marked, spec, within), [*within, spec.key], spec.order)
 
 
 def validated(first_rows: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
@@ -71,9 +72,15 @@ def repair(df: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     return out.withColumns({c: title_case(strip_space(c)) for c in spec.text_columns})
 
 
-def clean_records(feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, compat: bool = False) -> DataFrame:
-    """Deduplicated, validated and repaired rows, one per surviving raw key."""
+def clean_records(
+    feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, compat: bool = False, within: tuple[str, ...] = ()
+) -> DataFrame:
+    """Deduplicated, validated and repaired rows, one per surviving raw key.
+
+    With columns ``within``, such as the source file, the rows of each of their
+    values are cleaned as if they were a feed of their own.
+    """
     marked = mark_feed(feed, spec)
     if compat:
         marked = fill_missing_text(marked, spec)
-    return repair(validated(first_row_per_raw_key(marked, spec), spec), spec)
+    return repair(validated(first_row_per_raw_key(marked, spec, within), spec), spec)

@@ -28,8 +28,8 @@ TYPED_COLUMNS = (
 )
 
 
-def typed_rows(clean: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
-    """Clean rows cast to staging types, with a sorted list of broken rules.
+def typed_rows(clean: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows cast to staging types, with a sorted list of broken rules and the columns ``keep`` besides.
 
     Integers truncate toward zero and money rounds to cents; a value that
     does not fit becomes NULL. Rules: id_invalid (no typed key), age_range,
@@ -61,7 +61,7 @@ def typed_rows(clean: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
         F.when((F.col(spec.category) == "Sales") & F.col("__sales_num").isNotNull() & (sales.isNull() | (sales < 0)),
                F.lit("sales_range")),
     )
-    return typed.withColumn("violations", F.array_sort(F.array_compact(rules))).select(*TYPED_COLUMNS)
+    return typed.withColumn("violations", F.array_sort(F.array_compact(rules))).select(*keep, *TYPED_COLUMNS)
 
 
 def accepted(typed: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def departments(typed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     return dimension_build(accepted(typed), spec.category, spec.order, "department_id", "department_name")
 
 
-def winners(typed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
-    """The first accepted row per typed key: the first writer wins."""
-    return keep_first_per_key(accepted(typed), [spec.key], spec.order)
+def winners(typed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, within: tuple[str, ...] = ()) -> DataFrame:
+    """The first accepted row per typed key, for each value of the columns ``within``: the first writer wins."""
+    return keep_first_per_key(accepted(typed), [*within, spec.key], spec.order)
 
 
 @dataclass
