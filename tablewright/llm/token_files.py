@@ -30,9 +30,13 @@ from tablewright.sources.workspace import checkpoint_root
 SLOT_BITS = 20
 LOWEST = 1 << 31
 MOST_LANES = 4096
-CHECKPOINT = 512
-BLOCK_IDS = 1 << 21
-TEXT_AT_ONCE = 4_000_000
+CHECKPOINT = 64
+#: Small enough that a block stays an ordinary object in the JVM's heap, which grows fast with larger ones.
+BLOCK_IDS = 1 << 17
+LANE_IDS = 128
+TEXT_AT_ONCE = 2_000_000
+#: About how much text a file holds at most.
+FILE_BYTES = 256 << 20
 
 PLACES = ["file", "block", "start", "doc_ids", "lengths", "n_ids"]
 PLACE_SCHEMA = "file int, block int, start bigint, doc_ids array<{id}>, lengths array<bigint>, n_ids bigint"
@@ -61,7 +65,7 @@ class Coder:
 
     def encode(self, ids: np.ndarray) -> dict:
         """The coded fields of a block; ``ids`` is not empty."""
-        lanes = int(min(MOST_LANES, max(1, len(ids) // 256)))
+        lanes = int(min(MOST_LANES, max(1, len(ids) // LANE_IDS)))
         rows = -(-len(ids) // lanes)
         grid = np.full(rows * lanes, np.argmax(self.size), np.uint32)
         grid[: len(ids)] = ids
@@ -128,14 +132,14 @@ def _blocks_of_ids(docs: DataFrame, vocabulary: str, files: int) -> DataFrame:
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             for a, b in slices(text_sizes(texts), TEXT_AT_ONCE):
-                found = [ids + end for ids in known.encode(texts[a:b])]
-                keys_held += keys[a:b].to_pylist()
-                ids_held += found
-                size += sum(map(len, found))
-                if size >= 4 * BLOCK_IDS:
-                    yield close(keys.type)
-                    start, block, size = start + size // 4, block + 1, 0
-                    keys_held, ids_held = [], []
+                for key, ids in zip(keys[a:b].to_pylist(), known.encode(texts[a:b]), strict=True):
+                    keys_held.append(key)
+                    ids_held.append(ids + end)
+                    size += len(ids_held[-1])
+                    if size >= 4 * BLOCK_IDS:
+                        yield close(keys.type)
+                        start, block, size = start + size // 4, block + 1, 0
+                        keys_held, ids_held = [], []
         if ids_held:
             yield close(keys.type)
 
@@ -173,12 +177,16 @@ def write_token_files(
 
     A null text counts as empty: only the end mark. Rows without id come
     first; rows that share an id follow one another. An empty table gives
-    files without blocks. Other columns are ignored.
+    files without blocks. Other columns are ignored. Without a number of
+    ``files``, there are as many as shuffle partitions, or more for much text.
     """
     spark, vocabulary = docs.sparkSession, vocabulary or default_vocabulary()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     checkpoint_root(spark)
-    blocks = _blocks_of_ids(docs, vocabulary, files or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if not files:
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // FILE_BYTES)
+    blocks = _blocks_of_ids(docs, vocabulary, files)
     slots = slots_of(_count_ids(blocks, encoder(vocabulary).vocabulary_size))
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(slots)], "id int, slots int").write.parquet(f"{path}/frequencies")
 
