@@ -113,6 +113,11 @@ class Coder:
         return ids
 
 
+def _release() -> None:
+    """Give back what a task no longer uses: workers wait for their next task, more of them than there are cores."""
+    pa.default_memory_pool().release_unused()
+
+
 def _blocks_of_ids(docs: DataFrame, vocabulary: str, files: int) -> DataFrame:
     """The documents (id, text) as blocks of ids in ascending order, each block's ids lightly compressed for the time being."""
     schema = PLACE_SCHEMA.format(id=docs.schema["id"].dataType.simpleString())
@@ -142,6 +147,7 @@ def _blocks_of_ids(docs: DataFrame, vocabulary: str, files: int) -> DataFrame:
                         keys_held, ids_held = [], []
         if ids_held:
             yield close(keys.type)
+        _release()
 
     ordered = docs.repartitionByRange(files, "id", F.xxhash64("text")).sortWithinPartitions("id")
     return ordered.mapInArrow(gathered, f"{schema}, ids binary").checkpoint()
@@ -162,6 +168,7 @@ def _count_ids(blocks: DataFrame, size: int) -> np.ndarray:
                 counts += np.bincount(_unpack(ids), minlength=size)
         there = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(there), pa.array(counts[there])], ["id", "n"])
+        _release()
 
     per_id = blocks.select("ids").mapInArrow(counted, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     counts = np.zeros(size, np.int64)
@@ -196,6 +203,7 @@ def write_token_files(
             for i in range(batch.num_rows):
                 fields = pa.RecordBatch.from_pylist([coder.encode(_unpack(batch.column("ids")[i]))], CODED_TYPE)
                 yield pa.record_batch([*batch.select(PLACES).slice(i, 1).columns, *fields.columns], [*PLACES, *CODED_TYPE.names])
+        _release()
 
     schema = PLACE_SCHEMA.format(id=docs.schema["id"].dataType.simpleString())
     blocks.mapInArrow(coded, f"{schema}, {CODED_SCHEMA}").write.option("compression", "uncompressed").parquet(f"{path}/blocks")
@@ -218,15 +226,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = {k: batch.column(k)[i].as_py() for k in ("n_ids", "lanes", "places", "states", "words", "crc")}
-                raw = memoryview(coder.decode(block).astype("<u4").tobytes())
+                ids = coder.decode(block).astype("<u4")
                 lengths = batch.column("lengths")[i].values.to_numpy(zero_copy_only=False)
                 ends = np.cumsum(lengths)
                 starts = ends - lengths + batch.column("start")[i].as_py()
                 keys = batch.column("doc_ids")[i].values
                 for a, b in slices(lengths.tolist(), BLOCK_IDS // 4):
-                    ids = [raw[4 * (e - n) : 4 * e] for e, n in zip(ends[a:b].tolist(), lengths[a:b].tolist(), strict=True)]
+                    first = ends[a] - lengths[a]
+                    offsets = 4 * (np.append(first, ends[a:b]) - first).astype(np.int32)
+                    its_ids = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(ids[first : ends[b - 1]].copy())])
                     file = pa.array(np.full(b - a, batch.column("file")[i].as_py(), np.int32))
-                    yield pa.record_batch([file, keys[a:b], pa.array(starts[a:b]), pa.array(ids, pa.binary())], ["file", "doc_id", "start", "ids"])
+                    yield pa.record_batch([file, keys[a:b], pa.array(starts[a:b]), its_ids], ["file", "doc_id", "start", "ids"])
+        _release()
 
     per_file = blocks.groupBy("file").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
