@@ -13,7 +13,7 @@ in slots that hold article text. Names of elements are only a hint: one that
 says "sidebar" doesn't count where the element holds most of its pages' text.
 
 Every task builds wrappers from its own pages; the partial wrappers of a host,
-one per task at most, are aligned in turn.
+one per task at most, are aligned in groups, and the results in groups again.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -29,16 +30,20 @@ from functools import lru_cache
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.sources.workspace import new_run_dir
+from tablewright.sources.workspace import checkpoint_root, new_run_dir
 
+#: The attributes of a tag: a quote counts only where a value begins. Nothing is tried twice, so that long tags take no longer than their length.
+ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+>"""
 PIECE = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(?P<raw>script|style|template|noscript|title|textarea|svg|iframe|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>"
+    rf"|<(?P<raw>script|style|template|noscript|title|textarea|svg|iframe|select|object)\b{ATTRIBUTES}.*?(?:</(?P=raw)\s*>|$)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>{ATTRIBUTES})"
+    r"|</?[a-z].*+"  # a tag that never ends holds the rest of the page
+    r"|<[!?][^>]*+>"
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -68,6 +73,10 @@ CONSTANT_SHARE, LEAST_PAGES = 0.5, 3
 MOST_HELD = 0.5
 #: So many page shapes are kept before they are aligned.
 HELD_SHAPES = 500
+#: Elements nested deeper are taken as part of the one around them, as browsers do at some depth. No text is lost.
+MOST_DEPTH = 90
+#: So many partial wrappers of a host are aligned in one task.
+FAN_IN = 32
 
 
 def _signature(tag: str, rest: str) -> str:
@@ -83,6 +92,7 @@ def parse(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
     events: list[str] = []
     blocks: list[tuple[str, str, int]] = []
     stack: list[str] = []
+    open_tags: Counter[str] = Counter()
     held: list[str] = []
     linked = links = 0
 
@@ -91,14 +101,15 @@ def parse(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
         text = " ".join("".join(held).split())
         if text:
             events.append("#")
-            blocks.append((">".join(stack), text, linked))
+            blocks.append((">".join(stack[:MOST_DEPTH]), text, linked))
         held.clear()
         linked = 0
 
     def close(n: int) -> None:
         while len(stack) > n:
-            events.append("/")
-            stack.pop()
+            if len(stack) <= MOST_DEPTH:
+                events.append("/")
+            open_tags[stack.pop().split(".")[0]] -= 1
 
     for piece in PIECE.finditer(page or ""):
         if (text := piece["text"]) is not None:
@@ -113,9 +124,8 @@ def parse(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
             held.append(" ")
         elif piece["end"]:
             flush()
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == tag))
                 links = 0
         else:
             flush()
@@ -125,7 +135,9 @@ def parse(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
             if (top == tag and tag in ENDS_ITSELF) or (top == "p" and tag in BLOCKS_IN_P):
                 close(len(stack) - 1)
             stack.append(_signature(tag, piece["rest"]))
-            events.append(stack[-1])
+            open_tags[tag] += 1
+            if len(stack) <= MOST_DEPTH:
+                events.append(stack[-1])
     flush()
     close(0)
     return events, blocks
@@ -399,20 +411,31 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                     wrappers[name] = Wrapper(), frozenset(constants.as_py() or ())
                 wrapper, known = wrappers[name]
                 wrapper.add(page.as_py(), known)
-        found = [(h, w.dump(), sorted(known)) for h, (w, known) in wrappers.items()]
-        columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.list_(pa.int64())))]
-        yield pa.record_batch(columns, ["host", "wrapper", "constants"])
+        part = TaskContext.get().partitionId()
+        yield packed([(h, part, w.dump(), sorted(known)) for h, (w, known) in wrappers.items()])
 
-    def whole(table: pa.Table) -> pa.Table:
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.list_(pa.int64()))
+        return pa.record_batch([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds)], ["host", "part", "wrapper", "constants"])
+
+    def joined(table: pa.Table) -> pa.Table:
         wrapper = Wrapper()
-        for part in sorted(table["wrapper"].to_pylist()):
-            if (other := Wrapper.load(part)).nodes:
+        for dumped in sorted(table["wrapper"].to_pylist()):
+            if (other := Wrapper.load(dumped)).nodes:
                 wrapper.merge(other)
-        packed = zlib.compress(json.dumps([wrapper.chosen(), table["constants"][0].as_py()]).encode())
-        return pa.table({"host": table["host"][:1], "wrapper": pa.array([packed], pa.binary())})
+        return pa.Table.from_batches([packed([(table["host"][0].as_py(), table["part"][0].as_py(), wrapper.dump(), table["constants"][0].as_py())])])
 
-    parts = pages.select("host", "html", "constants").mapInArrow(partial, "host string, wrapper string, constants array<bigint>")
-    return parts.groupBy("host").applyInArrow(whole, "host string, wrapper binary")
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [zlib.compress(json.dumps([Wrapper.load(w).chosen(), c]).encode()) for w, c in zip(batch["wrapper"].to_pylist(), batch["constants"].to_pylist(), strict=True)]
+            yield pa.record_batch([batch["host"], pa.array(found, pa.binary())], ["host", "wrapper"])
+
+    checkpoint_root(pages.sparkSession)
+    schema = "host string, part bigint, wrapper string, constants array<bigint>"
+    parts = pages.select("host", "html", "constants").mapInArrow(partial, schema).checkpoint()
+    while (parts.agg(F.max("part")).first()[0] or 0) > 0:
+        parts = parts.withColumn("part", F.expr(f"part div {FAN_IN}")).groupBy("host", "part").applyInArrow(joined, schema).checkpoint()
+    return parts.mapInArrow(whole, "host string, wrapper binary")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

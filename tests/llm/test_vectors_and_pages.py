@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
-from tablewright.llm.html_wrappers import align, extract_main_text, fold, parse
+from tablewright.llm.html_wrappers import align, extract_main_text, fold, learn_wrappers, parse
 from tablewright.llm.vector_dedup import near_vectors
 
 
@@ -90,3 +92,28 @@ def test_names_of_layout_containers_do_not_empty_pages(spark):
     page = """<body><div class="site has-comments"><div class="content no-sidebar"><h1>News {i}</h1><p>A long enough story {i}</p></div>
 <div class="sidebar"><p>Aside {i}</p></div></div></body>"""
     assert texts_of(spark, [("http://a.example/", page.replace("{i}", str(i))) for i in range(20)]) == [f"News {i} A long enough story {i}" for i in range(20)]
+
+
+def test_quotes_count_only_where_a_value_begins():
+    page = """<p title=don't>Hello</p><p>it isn't lost</p><p data-x='a>b' class="c > d">end</p><p title = "x">last</p>"""
+    assert [text for _, text, _ in parse(page)[1]] == ["Hello", "it isn't lost", "end", "last"]
+
+
+def test_odd_markup_takes_linear_time():
+    began = time.process_time()
+    for page in ("<a " * 100_000, "<a " * 100_000 + ">text", "<a x='" * 100_000, "<p>" * 100_000 + "text", "<i>" * 100_000, "</b>" * 100_000, "<div>" * 50_000 + "</p>" * 50_000):
+        parse(page)
+    assert time.process_time() - began < 7
+
+
+def test_deeply_nested_pages_keep_their_text(spark):
+    deep = "<body>" + "<div>" * 5000 + "<p>Deep {i}</p>" + "</div>" * 5000 + "<p>After {i}</p></body>"
+    assert texts_of(spark, [("http://a.example/", deep.replace("{i}", str(i))) for i in range(4)]) == [f"Deep {i} After {i}" for i in range(4)]
+
+
+def test_a_host_spread_over_many_tasks(spark):
+    rows = [(i, "http://a.example/", ARTICLE.replace("{i}", str(i))) for i in range(80)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(40)
+    wrappers = learn_wrappers(pages.selectExpr("'a' host", "html", "cast(array() as array<bigint>) constants"))
+    assert wrappers.count() == 1
+    assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {i: f"Title {i} First & best text {i}. Second" for i in range(80)}
