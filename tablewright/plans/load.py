@@ -16,8 +16,8 @@ from tablewright.plans.cleaning import clean_records
 from tablewright.plans.layers import current_table, replace_table
 from tablewright.plans.publish import complete_versions, manifest_of, publish_version, read_published
 from tablewright.plans.staging import EMPLOYEE_COLUMNS, normalize, quarantine_rows, quarantined, typed_rows, winners
-from tablewright.sources.csv_files import read_csv_folder
-from tablewright.sources.csv_lines import feed_records
+from tablewright.sources.csv_files import number_csv_records
+from tablewright.sources.csv_lines import data_lines, positional_records
 from tablewright.sources.workspace import checkpoint_root
 from tablewright.sources.csv_sink import integers_with_nulls_as_double, write_sorted_csv
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
@@ -44,10 +44,13 @@ def raw_feed_load(spark: SparkSession, lines: DataFrame, root: str, spec: FeedSp
 
     The table's manifest reports rows loaded and over-long records rejected.
     """
-    kept = feed_records(lines, spec.columns, spec.markers)
-    numbered = number_lines(kept).select(F.col("id").cast("bigint").alias("id"), *spec.columns)
-    long_lines = lines_rejected(lines, spec)
-    replace_table(spark, root, "sources", "raw_data", numbered, extra={"rejected_long": long_lines})
+    records = positional_records(data_lines(lines), spec.columns, keep=("line_id", "file_name", "line_no"), markers=spec.markers)
+    # Over-long records are numbered last and counted from the numbered rows, so that lines are parsed once.
+    too_long = F.col("field_count") > len(spec.columns)
+    numbered = number_rows(records, [too_long, "file_name", "line_no", "line_id"], name="id")
+    long_lines = numbered.where(too_long).count()
+    kept = numbered.where(~too_long).select(F.col("id").cast("bigint").alias("id"), *spec.columns)
+    replace_table(spark, root, "sources", "raw_data", kept, extra={"rejected_long": long_lines})
     log.info("raw load: rejected %s over-long records", long_lines)
     return current_table(spark, root, "sources", "raw_data")
 
@@ -55,16 +58,15 @@ def raw_feed_load(spark: SparkSession, lines: DataFrame, root: str, spec: FeedSp
 def csv_folder_load(
     spark: SparkSession, path: str, root: str, spec: FeedSpec = EMPLOYEE_SPEC, file_col: str | None = None
 ) -> DataFrame:
-    """Make the records of a folder of CSV files the raw table of the layers under ``root``; return it."""
-    records = read_csv_folder(spark, path, spec.columns, spec.markers, file_col)
-    replace_table(spark, root, "sources", "raw_data", records)
-    return current_table(spark, root, "sources", "raw_data")
-
-
-def lines_rejected(lines: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> int:
-    from tablewright.sources.csv_lines import malformed_lines
+    """Make the records of a folder of CSV files the raw table of the layers under ``root``; return it.
 
-    return malformed_lines(lines, len(spec.columns)).where(F.col("problem") == "long").count()
+    The table's manifest reports rows loaded and over-long records rejected.
+    """
+    records = number_csv_records(spark, path, spec.columns, spec.markers, file_col)
+    rejected = records.where("rejected is not null").count()
+    replace_table(spark, root, "sources", "raw_data", records.where("rejected is null").drop("rejected"), extra={"rejected_long": rejected})
+    log.info("raw load: rejected %s over-long records", rejected)
+    return current_table(spark, root, "sources", "raw_data")
 
 
 def staging_refresh(
