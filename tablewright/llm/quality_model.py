@@ -131,7 +131,8 @@ def train_quality_model(
             rows = [features(t.as_py(), n.as_py()).tobytes() for t, n in zip(batch.column(0), batch.column(1), strict=True)]
             yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(2)], ["x", "y"])
 
-    joined = docs.join(chosen, F.col(id_col) == F.col("__id")).select(text_col, F.col(size_col).cast("bigint"), F.col("y").cast("int"))
+    texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).cast("string").alias("text"), F.col(size_col).cast("bigint").alias("size"))
+    joined = texts.join(chosen, F.col("__doc") == F.col("__id")).select("text", "size", F.col("y").cast("int"))
     rows = joined.mapInArrow(measured, "x binary, y int").limit(2 * sample).toArrow()
     if not rows.num_rows:
         return fit(np.zeros((0, N_FEATURES), np.float32), np.zeros(0))
