@@ -4,6 +4,8 @@ executors; nothing but the report rows reaches the driver."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tablewright.operators.lateness import late_rows
 from tablewright.operators.quantiles import summary_stats
 from tablewright.plans import report
 from tablewright.plans.cleaning import mark_feed
+from tablewright.plans.profile_store import profile_report, store_profiles
+from tablewright.sources.workspace import workspace
 from tablewright.spec import EMPLOYEE_SPEC as S
 
 
@@ -131,6 +135,12 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.frequent_values(feed(spark, data_dir), S.key, min_share=0.001)
 
 
+def feed_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every export file and of the whole feed, from profiles that are stored once per file."""
+    root = workspace(spark, "feed_profiles", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    return profile_report(store_profiles(spark, feed(spark, data_dir), root))
+
+
 def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, min and max; sketch-based quartiles of the coerced salary."""
     return profile.approx_quartiles(feed(spark, data_dir), to_number("salary"), accuracy=10000)

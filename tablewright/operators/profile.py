@@ -3,6 +3,7 @@ computed by executors; only report rows ever reach the driver."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,16 +154,19 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) ->
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float = 0.001) -> DataFrame:
-    """Values holding at least ``min_share`` of the non-NULL rows, with counts.
+    """Values holding at least ``min_share`` of the non-NULL rows, with their exact counts.
 
-    Counts are exact: a map-side-combined group count, filtered against the
-    total. The threshold makes the result size at most 1 / min_share rows.
+    A mergeable sketch finds the candidates, and only these are counted; other
+    values are never shuffled. The sketch misses the count of a value by less
+    than a quarter of ``min_share`` of the rows, so every value with that share
+    is among the first 2 / min_share candidates.
     """
-    present = df.where(F.col(column).isNotNull())
-    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    total = present.agg(F.count(F.lit(1)).alias("__n"), F.lit(1).alias("__one"))
-    joined = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return joined.where(F.col("rows") >= F.lit(min_share) * F.col("__n")).select(column, "rows")
+    present = df.where(F.col(column).isNotNull()).select(column)
+    most, tracked = math.ceil(2 / min_share), math.ceil(10.5 / min_share)
+    sketch = present.agg(F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("__n"))
+    candidates = sketch.select(F.explode("top.item").alias(column), "__n")
+    counts = present.join(F.broadcast(candidates), column).groupBy(column, "__n").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") >= F.lit(min_share) * F.col("__n")).select(column, "rows")
 
 
 def approx_quartiles(df: DataFrame, value: Column, accuracy: int = 10000) -> DataFrame:
