@@ -7,7 +7,7 @@ import time
 import numpy as np
 
 from tablewright.llm.html_wrappers import align, extract_main_text, fold, learn_wrappers, parse
-from tablewright.llm.vector_dedup import near_vectors
+from tablewright.llm.vector_dedup import LEAF_VECTORS, OVERLAP, TREES, grow_tree, near_vectors
 
 
 def test_near_vectors_equal_all_pairs(spark):
@@ -31,6 +31,24 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
+def test_leaves_stay_small_and_keep_near_pairs_for_a_billion_vectors():
+    """Trees fitted for a billion vectors: few copies of each, and most pairs at cosine 0.9 share a leaf."""
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    sample, a = unit(rng.normal(size=(20_000, 64))), unit(rng.normal(size=(1_000, 64)))
+    across = rng.normal(size=a.shape)
+    b = 0.905 * a + np.sqrt(1 - 0.905**2) * unit(across - (across * a).sum(1, keepdims=True) * a)
+    copies, together = 0, np.zeros(len(a), bool)
+    for seed in range(TREES):
+        tree = grow_tree(sample, LEAF_VECTORS * len(sample) / 1e9, OVERLAP, seed)
+        (row, leaf), (other, met) = tree.leaves(a), tree.leaves(b)
+        copies += len(row) / len(a)
+        together[[i for i, _ in set(zip(row, leaf)) & set(zip(other, met))]] = True
+    print(copies, together.mean())
+    assert copies < 500
+    assert together.mean() >= 0.9
+
+
 def test_repeats_fold_and_missing_nodes_become_optional():
     node = lambda name: [name, False, False, []]
     assert fold([node("h1"), node("p"), node("p"), node("p")]) == [node("h1"), ["p", False, True, []]]
