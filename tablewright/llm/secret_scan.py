@@ -5,21 +5,28 @@ runs. Beyond them, a value that follows a credential word is judged by how
 many guesses an attacker would need: the cheapest way to write it as a row of
 common words, dates, repeats, keyboard walks and freely guessed characters,
 found by dynamic programming. Placeholders are cheap; real secrets are not.
+URLs, variables and calls are made of names, and count as secrets only if one
+of these is hard to guess by itself.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.tokens import default_vocabulary
+
 ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -27,11 +34,14 @@ LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "guess")
 
-#: A credential word, an optional name after it, and the value assigned to it.
+#: A credential word, the kind of an authorization header, and the value assigned.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|private_?key)["']?\x20*(?::|=|\x20is\x20)\x20*(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)'|([^\s"'<>]{6,}+))""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|authorization)["']?\x20*(?::|=|\x20is\x20)\x20*"""
+    r"""(?:["']?(?:bearer|basic)\x20+)?(?:"([^"\s]{6,}+)"|'([^'\s]{6,}+)'|([^\s"'<>]{6,}+))""",
     re.IGNORECASE | re.ASCII,
 )
+#: URLs, variables such as ${NAME} and {{name}}, and calls or look-ups such as os.getenv(name).
+NAMES = re.compile(r"[a-z][a-z0-9+.-]*://.*|\$?\{+[^{}]*\}+|[a-z_]\w*(?:\.\w+)*[\[(][^\[\]()]*[\])]*", re.IGNORECASE | re.ASCII)
 #: Powers of ten of the guesses that make a value a secret.
 LEAST_GUESSES = 9.0
 
@@ -66,7 +76,12 @@ LONGEST_SPAN = 20
 
 @lru_cache(maxsize=1)
 def _ranks() -> dict[str, float]:
-    return {word: log10(2 + rank) for rank, word in enumerate(COMMON_WORDS)}
+    """log10 of the guesses for each known word: the common ones, then those of the tokenizer's vocabulary, commonest first."""
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    whole = (word.removesuffix("</w>") for word in sorted(vocabulary, key=vocabulary.get) if word.endswith("</w>"))
+    words = [*COMMON_WORDS, *(word for word in whole if len(word) > 3 and word.isalpha())]
+    return {word: log10(2 + rank) for rank, word in reversed(list(enumerate(words)))}
 
 
 @lru_cache(maxsize=4096)
@@ -121,6 +136,13 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
     return best[-1]
 
 
+def value_cost(value: str, enough: float = float("inf")) -> float:
+    """``guess_cost`` of an assigned value; of the hardest name in it if it is a URL, a variable or a call."""
+    if NAMES.fullmatch(value):
+        return max((guess_cost(name, enough) for name in re.split(r"[\W_]+", value)), default=0.0)
+    return guess_cost(value, enough)
+
+
 def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, in code points, by start and then kind."""
     if not text:
@@ -128,12 +150,17 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted(span[1:] for span in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for match in CONTEXT.finditer(text):
         group = next(i for i in (1, 2, 3) if match[i] is not None)
         start, end = match.span(group)
-        end = start + len(match[group].rstrip(".,;:!?)"))
-        if not any(a <= start < b for _, a, b in known) and guess_cost(text[start:end], least_guesses) >= least_guesses:
+        if not NAMES.fullmatch(match[group]):
+            end = start + len(match[group].rstrip(".,;:!?)"))
+        before = bisect_right(starts, start)
+        if before and reach[before - 1] >= end:  # a span of a known form holds all of it
+            continue
+        if value_cost(text[start:end], least_guesses) >= least_guesses:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
