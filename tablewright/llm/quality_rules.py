@@ -3,7 +3,8 @@
 A rule rejects documents whose measure exceeds a cutoff. Labelled good
 documents show how many of them a cutoff would reject; an exact binomial test
 tells whether that number proves the true share of good documents lost to be
-below the allowed risk. Cutoffs are tested from the most lenient to the
+below the rule's part of the allowed risk, so that all rules together keep to
+it. Cutoffs are tested from the most lenient to the
 strictest and testing stops at the first that fails, so that only the number
 of rules and strata has to be corrected for (Bonferroni). A stratum with too
 few labelled documents to prove anything rejects nothing.
@@ -22,8 +23,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Share of the good documents of a stratum that each rule may reject, and the chance that any cutoff breaks this.
-RISK, CHANCE = 0.01, 0.05
+#: Share of the good documents of a stratum that all rules together may reject, and the chance that any cutoff breaks this.
+RISK, CHANCE = 0.05, 0.05
 
 #: Measure of each rule and its cutoffs, from lenient to strict.
 RULES = {
@@ -100,8 +101,13 @@ def binomial_tail(n: Column, k: Column, risk: float) -> Column:
 
 
 def proven_cutoffs(good: DataFrame, risk: float = RISK, chance: float = CHANCE) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest proven cutoff of each rule, from the measures of labelled good documents."""
+    """(stratum, rule, cutoff): the strictest proven cutoff of each rule, from the measures of labelled good documents.
+
+    Repeated rows are one trial. Each rule may use an equal part of ``risk``.
+    """
+    risk /= len(RULES)
     tests = [F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.lit(cut).alias("cutoff"), (F.col(rule) > cut).alias("over")) for rule, cuts in RULES.items() for i, cut in enumerate(cuts)]
+    good = good.dropDuplicates(["id", "row"])
     counted = good.select("stratum", F.inline(F.array(*tests))).groupBy("stratum", "rule", "step", "cutoff").agg(
         F.count("*").alias("n"), F.count_if("over").alias("k")
     )
