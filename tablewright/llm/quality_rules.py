@@ -4,10 +4,10 @@ A rule rejects documents whose measure exceeds a cutoff. Labelled good
 documents show how many of them a cutoff would reject; an exact binomial test
 tells whether that number proves the true share of good documents lost to be
 below the rule's part of the allowed risk, so that all rules together keep to
-it. Cutoffs are tested from the most lenient to the
-strictest and testing stops at the first that fails, so that only the number
-of rules and strata has to be corrected for (Bonferroni). A stratum with too
-few labelled documents to prove anything rejects nothing.
+it. Cutoffs are tested from the most lenient to the strictest and testing stops
+at the first that fails, so that only the number of rules and strata has to be
+corrected for (Bonferroni). A stratum with too few labelled documents to prove
+anything rejects nothing.
 
 Everything is made of built-in column functions.
 """
