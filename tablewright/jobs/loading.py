@@ -77,8 +77,7 @@ def staging_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows set aside for broken constraints, with their raw fields."""
-    raw = feed(spark, data_dir)
-    return quarantine(typed_rows(clean_records(raw)), raw)
+    return quarantine(typed_rows(clean_records(feed(spark, data_dir)), keep=("received",)))
 
 
 def row_fate(spark: SparkSession, data_dir: str) -> DataFrame:

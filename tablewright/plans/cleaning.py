@@ -77,10 +77,15 @@ def clean_records(
 ) -> DataFrame:
     """Deduplicated, validated and repaired rows, one per surviving raw key.
 
-    With columns ``within``, such as the source file, the rows of each of their
-    values are cleaned as if they were a feed of their own.
+    ``received`` holds each row's fields as they came. With columns ``within``,
+    such as the source file, the rows of each of their values are cleaned as if
+    they were a feed of their own.
     """
-    marked = mark_feed(feed, spec)
+    # The first row per key is chosen by the marked key but among unmarked rows, so
+    # the fields as they came cost nothing in the shuffle and need no join later.
+    keyed = feed_fields(feed, spec, within).withColumn("__key", mark_missing(spec.key, spec.markers))
+    first = keep_first_per_key(keyed, [*within, "__key"], spec.order).drop("__key")
+    marked = mark_feed(first.withColumn("received", F.array(*spec.columns)), spec)
     if compat:
         marked = fill_missing_text(marked, spec)
-    return repair(validated(first_row_per_raw_key(marked, spec, within), spec), spec)
+    return repair(validated(marked, spec), spec)

@@ -3,10 +3,12 @@ staging refresh, CSV exports and incremental inserts into a published table."""
 
 from __future__ import annotations
 
+import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.operators.audit import union_all
 from tablewright.operators.dedup import insert_new_keys
@@ -19,7 +21,7 @@ from tablewright.plans.staging import EMPLOYEE_COLUMNS, normalize, quarantine_ro
 from tablewright.sources.csv_files import number_csv_records
 from tablewright.sources.csv_lines import data_lines, positional_records
 from tablewright.sources.workspace import checkpoint_root
-from tablewright.sources.csv_sink import integers_with_nulls_as_double, write_sorted_csv
+from tablewright.sources.csv_sink import integers_with_nulls_as_double, write_csv, write_sorted_csv
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,12 @@ WIDE_COLUMNS = (
 )
 
 
+# The folders of a table that takes inserts: about this many rows each at first, within these numbers of folders.
+BUCKET = "key_bucket"
+ROWS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS, MOST_BUCKETS = 16, 10_000
+
+
 class ConstraintViolation(ValueError):
     """A row breaks a constraint of the staging tables."""
 
@@ -85,12 +93,14 @@ def staging_refresh(
     # dedup shuffle is not repeated per table and a lost executor does not
     # force the cleaning chain to rerun.
     checkpoint_root(spark)
-    typed = typed_rows(clean_records(raw, spec, compat=compat), spec).checkpoint(eager=True)
+    typed = typed_rows(clean_records(raw, spec, compat=compat), spec, keep=("received",))
+    # Only quarantined rows are published as received.
+    typed = typed.withColumn("received", F.when(F.size("violations") > 0, F.col("received"))).checkpoint(eager=True)
     if on_violation == "fail" and (first := quarantined(typed).agg(F.min(spec.order)).first()[0]) is not None:
         raise ConstraintViolation(f"row {first} breaks a staging constraint; nothing was published")
-    tables = normalize(typed, spec, compat=compat)
+    tables = normalize(typed.drop("received"), spec, compat=compat)
     out = dict(tables.published())
-    out["quarantine"] = quarantine_rows(typed, raw, spec)
+    out["quarantine"] = quarantine_rows(typed, spec)
     return publish_version(spark, staging_root, out)
 
 
@@ -110,18 +120,23 @@ def wide_rows(employees: DataFrame, departments: DataFrame, sales: DataFrame, su
 
 
 def final_dataset(employees: DataFrame, departments: DataFrame, sales: DataFrame, support: DataFrame) -> DataFrame:
-    """The wide employee dataset with a position 1..n by employee id."""
-    return number_rows(wide_rows(employees, departments, sales, support), ["employee_id"], name="position")
+    """The wide employee dataset with a position 1..n by employee id, its rows in that order.
+
+    Rows of one id are ordered by their measures and then their other fields, so
+    that an id with very many rows is spread over several slices.
+    """
+    order = ["employee_id", "total_sales", "support_rating", *[c for c in WIDE_COLUMNS if c not in ("employee_id", "total_sales", "support_rating")]]
+    return number_rows(wide_rows(employees, departments, sales, support), order, name="position")
 
 
 def export_final_dataset(numbered: DataFrame, path: str, compat: bool = False) -> int:
-    """Write the wide dataset as CSV in employee-id order; return its row count."""
+    """Write the rows of ``final_dataset`` as CSV in the order they have; return their count."""
+    out = numbered.select(*WIDE_COLUMNS)
     if compat:
-        out = integers_with_nulls_as_double(numbered.select(*WIDE_COLUMNS))
-        write_sorted_csv(out, path, ["employee_id"])
-    else:
-        write_sorted_csv(numbered, path, ["position"], columns=WIDE_COLUMNS)
-    rows = numbered.count()
+        out = integers_with_nulls_as_double(out)
+    seen = Observation("exported")
+    write_csv(out.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    rows = int(seen.get["rows"])
     log.info("exported %d rows to %s", rows, path)
     return rows
 
@@ -172,7 +187,7 @@ def employee_elt(spark: SparkSession, feed: DataFrame, dest: str, spec: FeedSpec
 def incremental_insert(
     spark: SparkSession, target_root: str, batch: DataFrame, key: str, initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the batch rows whose key is new to the target table.
+    """Append the batch rows whose key is new to the target table, reading only the part of it that may hold them.
 
     The target consists of published versions, each with rows of its own: the
     initial table, then one per insert. A version counts once its manifest is
@@ -180,21 +195,44 @@ def incremental_insert(
     exactly what was completed. Existing keys are never touched; batch columns
     that the target lacks are dropped and target columns that the batch lacks
     are NULL. Returns the target with ``new_row``.
+
+    Every version is stored in folders by the key's hash. Their number is set by
+    the size of the initial table and kept in its manifest; a batch is compared
+    only with the folders that its own keys fall in.
     """
-    if not complete_versions(spark, target_root):
+    versions = complete_versions(spark, target_root)
+    if not versions:
         if initial is None:
             raise FileNotFoundError(f"no target table at {target_root}")
-        publish_version(spark, target_root, {"rows": initial})
-    parts = [read_published(spark, target_root, "rows", v) for v in complete_versions(spark, target_root)]
+        buckets = min(MOST_BUCKETS, max(LEAST_BUCKETS, initial.count() // ROWS_PER_BUCKET))
+        versions = [_publish_bucketed(spark, target_root, initial, key, buckets)]
+    facts = manifest_of(spark, versions[0]).first()
+    # A version without rows has no folders to tell its columns from.
+    buckets, reader = facts["buckets"], spark.read.schema(StructType.fromJson(json.loads(facts["schema"])))
+    parts = [reader.parquet(f"{v}/rows") for v in versions]
     target = union_all(parts)
+    checkpoint_root(spark)
     aligned = batch.select(*[
-        (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.schema.fields
-    ])
-    version = publish_version(spark, target_root, {"rows": insert_new_keys(target, aligned, [key])})
-    first, *later = [*parts, read_published(spark, target_root, "rows", version)]
+        (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.schema.fields if f.name != BUCKET
+    ]).checkpoint()
+    touched = [r[0] for r in aligned.select(_bucket(key, buckets)).distinct().collect()]  # at most one row per folder
+    new = insert_new_keys(target.where(F.col(BUCKET).isin(touched)), aligned, [key])
+    version = _publish_bucketed(spark, target_root, new, key, buckets)
+    first, *later = [p.drop(BUCKET) for p in [*parts, reader.parquet(f"{version}/rows")]]
     return union_all([first.withColumn("new_row", F.lit(False)), *[p.withColumn("new_row", F.lit(True)) for p in later]])
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _publish_bucketed(spark: SparkSession, root: str, rows: DataFrame, key: str, buckets: int) -> str:
+    """Publish ``rows`` in folders by the hash of ``key``; a folder with very many rows gets several files."""
+    placed = rows.withColumn(BUCKET, _bucket(key, buckets)).hint("rebalance", F.col(BUCKET))
+    return publish_version(spark, root, {"rows": placed}, extra={"buckets": buckets, "schema": placed.schema.json()}, partition_by=(BUCKET,))
+
+
 def staff_batch(feed: DataFrame, dept_dim: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     """Staging employees built from the feed, keyed to the published
     department dimension by name."""

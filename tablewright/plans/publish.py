@@ -18,8 +18,10 @@ from tablewright.sources.workspace import new_version_name
 MANIFEST = "_manifest"
 
 
-def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], extra: dict | None = None) -> str:
-    """Write ``tables`` under a new version of ``root``; return the version path.
+def publish_version(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], extra: dict | None = None, partition_by: tuple[str, ...] = ()
+) -> str:
+    """Write ``tables`` under a new version of ``root``, in folders by ``partition_by``; return the version path.
 
     Row counts are observed while each table is written (one pass per table,
     no re-read); the manifest, one row per table, is written last.
@@ -28,7 +30,7 @@ def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     counts = []
     for name, df in tables.items():
         seen = Observation(f"publish_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{version}/{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{version}/{name}")
         counts.append((name, int(seen.get["rows"])))
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
         "version", F.lit(version)

@@ -138,11 +138,9 @@ def normalize(typed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC, compat: bool = F
     )
 
 
-def quarantine_rows(typed: DataFrame, raw_feed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
-    """Quarantined rows with their broken rules and their fields as received."""
-    q = quarantined(typed).select(spec.order, "violations")
-    raw = raw_feed.select(spec.order, F.array(*[F.col(c) for c in spec.columns]).alias("raw"))
-    return q.join(raw, spec.order, "inner").select(spec.order, "violations", "raw")
+def quarantine_rows(typed: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
+    """Quarantined rows with their broken rules and their fields as received; ``typed`` has kept these."""
+    return quarantined(typed).select(spec.order, "violations", F.col("received").alias("raw"))
 
 
 def typed_key_collisions(clean: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:

@@ -21,16 +21,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_sorted_csv(
-    df: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str] | None = None
-) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new folder of parts, in the order its rows have."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write ``df`` sorted by ``keys`` as a folder of parts in key order: a
     range-partitioned sort, written in parallel. Reading the parts in name
     order gives the rows in key order."""
-    out = df.orderBy(*keys)
-    if columns:
-        out = out.select(*columns)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    write_csv(df.orderBy(*keys), path)
 
 
 def integers_with_nulls_as_double(df: DataFrame) -> DataFrame:

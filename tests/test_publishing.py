@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans.layers import current_table, reset_layers
-from tablewright.plans.load import ConstraintViolation, incremental_insert, raw_feed_load, staging_refresh
+from tablewright.plans.load import ConstraintViolation, export_final_dataset, final_dataset, incremental_insert, raw_feed_load, staging_refresh
 from tablewright.plans.publish import latest_version, publish_version, read_published
 from tablewright.sources.tables import read_table
 from tablewright.sources.workspace import new_version_name
@@ -45,6 +45,53 @@ def test_incremental_insert_twice_equals_once(spark):
     assert sorted(tuple(r) for r in twice.collect()) == rows_once
 
 
+def test_insert_reads_only_the_folders_of_its_keys(spark):
+    """The rest of the target is made unreadable, which an insert that read it would notice."""
+    root = os.path.join(tempfile.mkdtemp(prefix="insert-"), "staff")
+    initial = spark.range(1000).select(F.col("id").alias("employee_id"), F.lit("old").alias("name"))
+    none = initial.limit(0)
+    assert incremental_insert(spark, root, none, "employee_id", initial=initial).where("new_row").count() == 0
+    first = min(os.listdir(root))
+    folders = {f.name: f.path for f in os.scandir(f"{root}/{first}/rows") if f.is_dir()}
+    assert len(folders) == 16
+    batch = spark.createDataFrame([(5, "ignored"), (1005, "new")], "employee_id long, name string")
+    wanted = {r[0] for r in batch.select(F.concat(F.lit("key_bucket="), F.pmod(F.xxhash64("employee_id"), F.lit(16)))).collect()}
+    for name in folders.keys() - wanted:
+        for file in os.scandir(folders[name]):
+            if file.name.endswith(".parquet"):
+                with open(file.path, "wb") as f:
+                    f.write(b"not a table")
+    incremental_insert(spark, root, batch, "employee_id")
+    assert [tuple(r) for r in read_published(spark, root, "rows").select("employee_id", "name").collect()] == [(1005, "new")]
+
+
+def test_insert_into_an_empty_table(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="insert-"), "staff")
+    batch = spark.createDataFrame([(2, "b"), (3, "c")], "employee_id int, name string")
+    initial = spark.createDataFrame([], "name string, employee_id long, loaded_at timestamp")
+    for _ in range(2):
+        got = incremental_insert(spark, root, batch, "employee_id", initial=initial)
+        assert sorted(map(tuple, got.collect())) == [("b", 2, None, True), ("c", 3, None, True)]
+
+
+def test_wide_dataset_is_exported_in_its_order_with_one_sort(spark):
+    """A third of the rows belong to one employee; they are spread over several slices."""
+    employees = spark.range(200).selectExpr(
+        "cast(id as int) employee_id", "'n' name", "30 age", "1 department_id", "date'2020-01-01' date_of_joining", "1 years_of_experience",
+        "'x' country", "cast(1 as decimal(12,2)) salary", "3 performance_rating",
+    )
+    departments = spark.createDataFrame([(1, "Sales")], "department_id int, department_name string")
+    sales = spark.range(100).selectExpr("77 employee_id", "cast(id as decimal(12,2)) total_sales")
+    support = spark.createDataFrame([], "employee_id int, support_rating int")
+    numbered = final_dataset(employees, departments, sales, support)
+    path = os.path.join(tempfile.mkdtemp(prefix="wide-"), "out")
+    assert export_final_dataset(numbered, path) == 299
+    parts = [[line.split(",") for line in open(f.path).read().splitlines()[1:]] for f in sorted(os.scandir(path), key=lambda f: f.name) if f.name.startswith("part-")]
+    rows = [(int(r[0]), float(r[9] or 0)) for part in parts for r in part]
+    assert rows == sorted(rows)
+    assert sum(any(r[0] == "77" for r in part) for part in parts) > 1
+
+
 def test_insert_after_a_stop_equals_an_undisturbed_one(spark):
     """A stop leaves a version without manifest; it holds a part of the copy or of the insert."""
     root = os.path.join(tempfile.mkdtemp(prefix="insert-"), "staff")
