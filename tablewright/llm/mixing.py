@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.rows import row_key
 from tablewright.operators.numbering import number_rows
 from tablewright.sources.workspace import checkpoint_root
 
@@ -71,14 +72,13 @@ def mixing_plan(
     """(id, row, size, source, source_size, target, times, finish) for every document.
 
     ``times`` is how often the mixture takes it, ``finish`` its first virtual
-    finish time, ``row`` a hash of id, text and source. Texts that are null or
+    finish time, ``row`` a key made of id, text and source. Texts that are null or
     hold no word have size 0 and are never taken. A null source is a source of
     its own. The same rows give the same plan again. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    row = F.xxhash64(F.col(id_col), F.col(text_col), F.col(source_col))
     rows = docs.select(
-        F.col(id_col).alias("id"), row.alias("row"), F.col(source_col).alias("source"),
+        F.col(id_col).alias("id"), row_key(id_col, text_col, source_col).alias("row"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     ).checkpoint()
     slices = max(1, rows.count() // SLICE_ROWS)
@@ -109,6 +109,6 @@ def mix_documents(
     """The mixture itself: the rows of ``docs`` that it takes, as often as it takes them."""
     plan = mixing_plan(docs, weights, most_repeats, seed, id_col, text_col, source_col)
     taken = plan.where("times > 0").groupBy("row").agg(F.sum("times").cast("int").alias("times"))
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col), F.col(source_col)).alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col, source_col).alias("row"))
     once = rows.join(taken, "row").dropDuplicates(["row"])
     return once.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.rows import row_key
 from tablewright.sources.workspace import checkpoint_root
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -63,7 +64,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", st
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     found = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(stratum_col).cast("string").alias("stratum"),
+        F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(stratum_col).cast("string").alias("stratum"),
         _bound(words, lambda w: F.struct(F.size(w).cast("bigint").alias("n"), repeated_words(w).cast("bigint").alias("repeated"))).alias("w"),
         F.length(F.regexp_replace(text, SPACE, "")).cast("bigint").alias("word_chars"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("bigint").alias("n_symbols"),
@@ -156,5 +157,5 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows of ``docs`` that the verdicts keep."""
     verdicts = quality_verdicts(docs, labels, risk, chance, id_col, text_col, stratum_col)
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row"))
     return rows.join(verdicts.where("not kept").select("row"), "row", "left_anti").select("doc.*")

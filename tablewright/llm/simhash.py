@@ -25,9 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.rows import ROW_KEY, row_key
 from tablewright.operators.graph import connected_components
 from tablewright.sources.workspace import checkpoint_root
 
@@ -64,7 +65,7 @@ def text_fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, row, fp: bigint) of every row of ``docs``; ``row`` is a hash that tells rows with other ids or texts apart."""
+    """(id, row, fp: bigint) of every row of ``docs``; ``row`` is a key that tells rows with other ids or texts apart."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,12 +73,8 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(marks.view(np.int64))], ["id", "row", "fp"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col), row_hash(id_col, text_col), F.col(text_col).cast("string"))
-    return rows.mapInArrow(hashed, f"id {kind}, row bigint, fp bigint")
-
-
-def row_hash(id_col: str, text_col: str) -> Column:
-    return F.xxhash64(F.col(id_col), F.col(text_col))
+    rows = docs.select(F.col(id_col), row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string"))
+    return rows.mapInArrow(hashed, f"id {kind}, row {ROW_KEY}, fp bigint")
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:
@@ -271,5 +268,5 @@ def drop_near_copies(
     where no row of their component has one.
     """
     kept = _grouped(docs, shingle, most_bits, id_col, text_col).select("first.row").distinct()
-    rows = docs.select(F.struct("*").alias("doc"), row_hash(id_col, text_col).alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row"))
     return rows.join(kept, "row").dropDuplicates(["row"]).select("doc.*")
