@@ -16,4 +16,6 @@ def row_key(*columns: str) -> Column:
     and one of each pair could get lost.
     """
     parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
-    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    key = F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    # Keys that come back from Arrow have this very type; joined with another, all rows would be shuffled again.
+    return key.cast(ROW_KEY)
