@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import changes
 from tablewright.operators.profile import frequent_values
-from tablewright.plans.people import duplicate_people
+from tablewright.plans.people import GAPS, _outer_keys, duplicate_people
 from tablewright.plans.profile_store import profile_report, store_profiles
 from tablewright.plans.publish import complete_versions
 from tablewright.plans.withdrawal import withdrawal_impact
@@ -87,6 +87,14 @@ def test_people_with_several_ids(spark, small_dir, odd_dir):
         assert {tuple(r) for r in changes.duplicate_people(spark, folder).collect()} == wanted
 
 
+def test_near_names_share_one_of_few_keys(spark):
+    names = ["abcdefghijklmnopqrstuvwxyz"[:n] for n in range(26)]
+    near = [(a, a[:i] + new + a[i + cut:]) for a in names for i in range(len(a) + 1) for new, cut in (("é", 0), ("é", 1), ("", 1))]
+    keys = spark.createDataFrame(near, "a string, b string").select("a", "b", _outer_keys(F.col("a")).alias("x"), _outer_keys(F.col("b")).alias("y"))
+    assert keys.where("not arrays_overlap(x, y)").collect() == []
+    assert keys.agg(F.max(F.size("x"))).first()[0] == 2 * GAPS
+
+
 @pytest.fixture
 def feed(spark, small_dir):
     return spark.read.parquet(f"{small_dir}/hr_feed.parquet")
