@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.jobs import changes
+from tablewright.operators import profile
 from tablewright.operators.profile import frequent_values
 from tablewright.plans.people import GAPS, _outer_keys, duplicate_people
 from tablewright.plans.profile_store import profile_report, store_profiles
@@ -135,3 +136,14 @@ def test_frequent_values_among_many_rare_ones(spark):
     exact = rows.where("k is not null").groupBy("k").count().where("count >= 270").collect()
     assert {tuple(r) for r in frequent_values(rows, "k").collect()} == {tuple(r) for r in exact}
     assert frequent_values(rows.where("k is null"), "k").collect() == []
+
+
+def test_formats_are_counted_without_sorting_texts(spark):
+    # Made-up texts; order 3 comes twice, and one row has none.
+    rows = [(5, "x1"), (3, "b2"), (3, "a2"), (4, "12"), (None, "?"), (1, "?!"), (2, "?"), (6, None)]
+    made = spark.createDataFrame(rows, "place bigint, v string")
+    parsers = {"v": F.col("v").try_cast("int")}
+    found = {tuple(r) for r in profile.format_inventory(made, parsers, "place").collect()}
+    assert found == {("v", "a9", 3, 3, "a2"), ("v", "99", 1, 0, None), ("v", "?", 2, 2, "?"), ("v", "?!", 1, 1, "?!")}
+    plan = profile.format_counts(made.withColumnRenamed("place", "__order"), parsers)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
