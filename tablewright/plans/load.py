@@ -98,7 +98,11 @@ def staging_refresh(
     typed = typed.withColumn("received", F.when(F.size("violations") > 0, F.col("received"))).checkpoint(eager=True)
     if on_violation == "fail" and (first := quarantined(typed).agg(F.min(spec.order)).first()[0]) is not None:
         raise ConstraintViolation(f"row {first} breaks a staging constraint; nothing was published")
-    tables = normalize(typed.drop("received"), spec, compat=compat)
+    rows = typed.drop("received")
+    # Employees and both metric tables hold the same winners, which are found once;
+    # in compat mode only the employees do.
+    win = None if compat else winners(rows, spec).checkpoint()
+    tables = normalize(rows, spec, compat=compat, win=win)
     out = dict(tables.published())
     out["quarantine"] = quarantine_rows(typed, spec)
     return publish_version(spark, staging_root, out)
@@ -143,17 +147,21 @@ def export_final_dataset(numbered: DataFrame, path: str, compat: bool = False) -
 
 def export_tables(tables: dict[str, DataFrame], keys: dict[str, str], export_root: str, compat: bool = False) -> DataFrame:
     """Write each table as a CSV sorted by its key; return per-table
-    (table_name, row_count, min_key, max_key)."""
+    (table_name, row_count, min_key, max_key), taken while it is written."""
+    spark = next(iter(tables.values())).sparkSession
     reports = []
     for name, df in tables.items():
         key = keys[name]
         out = integers_with_nulls_as_double(df) if compat else df
-        write_sorted_csv(out, f"{export_root.rstrip('/')}/{name}", [key])
-        reports.append(df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.min(key).cast("bigint").alias("min_key"),
-            F.max(key).cast("bigint").alias("max_key"),
-        ).select(F.lit(name).alias("table_name"), "row_count", "min_key", "max_key"))
+        seen = write_sorted_csv(out, f"{export_root.rstrip('/')}/{name}", [key], {
+            "row_count": F.count(F.lit(1)),
+            "min_key": F.min(key).cast("bigint"),
+            "max_key": F.max(key).cast("bigint"),
+        })
+        reports.append(spark.createDataFrame(
+            [(name, seen["row_count"], seen["min_key"], seen["max_key"])],
+            "table_name string, row_count bigint, min_key bigint, max_key bigint",
+        ))
     return union_all(reports)
 
 
@@ -177,7 +185,7 @@ def employee_elt(spark: SparkSession, feed: DataFrame, dest: str, spec: FeedSpec
     quality_report(raw, spec).write.mode("errorifexists").parquet(f"{raw_version}/quality_report")
     version = staging_refresh(spark, raw, f"{dest}/staging", spec, compat=compat)
     published = {n: read_published(spark, f"{dest}/staging", n, version) for n in STAGING_KEYS}
-    export_tables(published, STAGING_KEYS, f"{version}/export", compat=compat).collect()
+    export_tables(published, STAGING_KEYS, f"{version}/export", compat=compat)
     numbered = final_dataset(published["employees"], published["departments"],
                              published["sales_metrics"], published["support_metrics"])
     export_final_dataset(numbered, f"{version}/export/final_dataset", compat=compat)

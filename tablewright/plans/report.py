@@ -68,11 +68,13 @@ def quality_report(raw: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> DataFrame:
     parts = [once.select(F.inline(F.array(*[
         F.struct(F.lit(s).alias("section"), F.lit(i).alias("item"), v.cast("string").alias("value")) for s, i, v in single
     ])))]
-    parts.append(_section(profile.duplicate_count(m, spec.columns), "duplicate_rows", F.lit("rows"), "duplicates"))
-    parts.append(_section(profile.duplicate_count(m, [spec.key]), "duplicate_keys", F.lit(spec.key), "duplicates"))
+    repeats = [("duplicate_rows", "rows", "duplicates"), ("duplicate_keys", spec.key, "key_duplicates")]
+    parts.append(profile.duplicate_count(m, spec.columns, key=spec.key).select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("section"), F.lit(i).alias("item"), F.col(c).cast("string").alias("value")) for s, i, c in repeats
+    ]))))
     types = profile.column_types(raw.select(*cols))
     parts.append(_section(types, "types", "column_name", "data_type"))
-    head = profile.head_rows(m.select(*cols), spec.order, 5)
+    head = mark_feed(profile.head_rows(raw.select(*cols), spec.order, 5), spec)  # only these few rows need marking
     parts.append(_section(head, "first_rows", "position", F.to_json(F.struct(*cols))))
     checkpoint_root(raw.sparkSession)
     values = _value_counts(m, spec).checkpoint()

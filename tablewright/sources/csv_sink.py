@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType
 
@@ -26,11 +26,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str], figures: dict[str, Column] | None = None) -> dict:
     """Write ``df`` sorted by ``keys`` as a folder of parts in key order: a
     range-partitioned sort, written in parallel. Reading the parts in name
-    order gives the rows in key order."""
-    write_csv(df.orderBy(*keys), path)
+    order gives the rows in key order.
+
+    Returns ``figures``, aggregates by name, of the rows written. They are
+    observed above the sort, which reads the rows below it twice."""
+    ordered = df.orderBy(*keys)
+    if not figures:
+        write_csv(ordered, path)
+        return {}
+    seen = Observation("sorted_csv")
+    write_csv(ordered.observe(seen, *[c.alias(name) for name, c in figures.items()]), path)
+    return seen.get
 
 
 def integers_with_nulls_as_double(df: DataFrame) -> DataFrame:

@@ -165,3 +165,13 @@ def test_many_quotes_in_a_line(spark):
     """A made-up line of nothing but quotes."""
     (fields,) = _one_column(spark, ['"' * 400_000 + ",x"], split_record)
     assert fields == ['"' * 199_999, "x"]
+
+
+def test_duplicates_of_rows_and_keys_in_one_pass(spark):
+    from tablewright.operators.profile import duplicate_count
+
+    rows = spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "b"), ("2", None), ("2", None), (None, "a"), (None, None), (None, None)], "k string, v string")
+    for df in (rows, rows.limit(0)):
+        found = duplicate_count(df, ["k", "v"], key="k").first()
+        assert tuple(found) == (duplicate_count(df, ["k", "v"]).first()[0], duplicate_count(df, ["k"]).first()[0])
+    assert tuple(duplicate_count(rows, ["k", "v"], key="k").first()) == (3, 5)

@@ -146,3 +146,31 @@ def test_sorted_csv_round_trip(spark):
     back = read_csv_back(spark, path, df.schema).collect()
     assert [r["employee_id"] for r in back] == [1, 2, 3, 4]
     assert sorted(tuple(r) for r in back) == sorted(rows)
+
+
+def test_metric_tables_and_employees_share_the_winners(spark, odd_dir, monkeypatch):
+    from tablewright.plans import load
+
+    plans = {}
+
+    def noted(spark, root, tables, **more):
+        plans.update({name: t._jdf.queryExecution().executedPlan().toString() for name, t in tables.items()})
+        return publish_version(spark, root, tables, **more)
+
+    monkeypatch.setattr(load, "publish_version", noted)
+    load.staging_refresh(spark, read_table(spark, odd_dir, "hr_feed"), tempfile.mkdtemp(prefix="winners-"))
+    assert not [name for name in ("sales_metrics", "support_metrics") if "Exchange" in plans[name]]
+
+
+def test_export_report_comes_from_the_written_rows(spark):
+    from tablewright.plans.load import export_tables
+
+    path = tempfile.mkdtemp(prefix="export-")
+    rows = spark.createDataFrame([(3, "c"), (None, "n"), (1, "a"), (3, "c")], "id int, name string").repartition(3)
+    rows.write.parquet(f"{path}/some")
+    rows.where("id > 9").write.parquet(f"{path}/none")
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in ("some", "none")}
+    for compat in (False, True):
+        report = export_tables(tables, dict.fromkeys(tables, "id"), f"{path}/csv-{compat}", compat=compat)
+        assert sorted(map(tuple, report.collect())) == [("none", 0, None, None), ("some", 4, 1, 3)]
+        assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()

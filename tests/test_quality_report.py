@@ -28,6 +28,9 @@ def test_report_matches_single_jobs(spark, odd_dir):
     dup_rows = profiling.duplicate_row_count(spark, odd_dir).first()[0]
     assert _section(rows, "duplicate_rows") == {"rows": str(dup_rows)}
 
+    dup_keys = profiling.duplicate_key_count(spark, odd_dir).first()[0]
+    assert _section(rows, "duplicate_keys") == {"employee_id": str(dup_keys)}
+
     stats = profiling.salary_summary(spark, odd_dir).first().asDict()
     got = _section(rows, "salary_summary")
     assert set(got) == set(stats)
@@ -40,3 +43,8 @@ def test_report_matches_single_jobs(spark, odd_dir):
     assert _section(rows, "first_dates") == {
         str(r["position"]): (r["value"] if r["value"] is not None else "<NULL>") for r in dates
     }
+
+
+def test_report_reads_rows_once_for_both_duplicate_counts(spark, odd_dir):
+    plan = profiling.quality_report(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3  # single figures, duplicates and the first rows
