monthly_workforce: build the history once and shuffle it once by employee

Symptom: monthly_workforce shuffled about fourteen times the size of its input and cleaned the feed twice.
Evidence: On 1.6 million feed rows the profiler counted 796 MB of shuffle written and 1128 MB read for 57 MB of input, and 3.2 million rows read. The history was built anew for each of its four uses, and every run of equal states was shuffled, though only those of employees cut by a slice border can go on elsewhere.
Fix: Cleaned rows are stored before they are dealt into slices, and the runs of each slice once they are found. Only runs of employees who lie in several slices are joined by a shuffle. The monthly figures take the version that holds at a month's end and the one before it from one pass over the history, without joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2210 -> 1013 s, shuffle 7.89 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.57 GB, longest task 53 -> 48 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 10174 -> 3143 s, shuffle 47.78 -> 15.44 GB, spill 0.13 -> 0.03 GB, read 6.82 -> 3.41 GB, longest task 79 -> 70 s, peak JVM execution memory of a task 1443 -> 940 MB; with hot keys, at 1 GB of input CPU 2113 -> 881 s, shuffle 8.03 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.57 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -26,8 +26,9 @@ def state_periods(rows: DataFrame, key: str, order: Sequence[str], state: Sequen
     the run's first row, ``valid_to`` that of the next run, NULL for the last.
     """
     checkpoint_root(rows.sparkSession)
-    packed = rows.select(F.col(key).alias("key"), F.struct(*order).alias("at"), F.struct(*state).alias("state"))
-    sliced = packed.repartitionByRange("key", "at").withColumn("slice", F.spark_partition_id()).checkpoint()
+    # Dealing rows into ranges reads them twice, once for a sample, so they are prepared and stored first.
+    packed = rows.select(F.col(key).alias("key"), F.struct(*order).alias("at"), F.struct(*state).alias("state")).checkpoint()
+    sliced = packed.repartitionByRange("key", "at").withColumn("slice", F.spark_partition_id())
 
     here = Window.partitionBy("slice", "key").orderBy("at")
     begins = (F.row_number().over(here) == 1) | ~F.lag("state").over(here).eqNullSafe(F.col("state"))
@@ -36,28 +37,34 @@ def state_periods(rows: DataFrame, key: str, order: Sequence[str], state: Sequen
         F.min("at").alias("start"), F.min_by("state", "at").alias("state"), F.count(F.lit(1)).alias("rows")
     )
     by_run = Window.partitionBy("slice", "key").orderBy("run")
-    parts = parts.withColumn("next", F.lead("start").over(by_run))
+    parts = parts.withColumn("next", F.lead("start").over(by_run)).checkpoint()
 
-    ends = parts.groupBy("slice", "key").agg(
+    # Slices follow the order of keys, so a key that lies in several is the first or last one of each.
+    edges = parts.groupBy("slice").agg(F.array_distinct(F.array(F.min("key"), F.max("key"))).alias("keys"))
+    cut = edges.select(F.explode("keys").alias("cut_key")).groupBy("cut_key").count().where("count > 1")
+    ends = parts.join(F.broadcast(cut), F.col("key") == F.col("cut_key"), "left_semi").groupBy("slice", "key").agg(
         F.min_by("state", "run").alias("first"), F.max_by("state", "run").alias("last"), F.max("run").alias("runs"),
         F.min(F.when(F.col("run") == 1, F.col("start"))).alias("start_1"), F.min(F.when(F.col("run") == 2, F.col("start"))).alias("start_2"),
     )
-    cut = ends.groupBy("key").count().where("count > 1").select(F.col("key").alias("cut_key"))
     across = Window.partitionBy("key").orderBy("slice")
     before, after = across.rowsBetween(Window.unboundedPreceding, -1), across.rowsBetween(1, Window.unboundedFollowing)
     goes_on = F.lag("slice").over(across).isNotNull() & F.lag("last").over(across).eqNullSafe(F.col("first"))
-    ends = ends.join(cut, F.col("key") == F.col("cut_key"), "left_semi").withColumn("goes_on", goes_on)
+    ends = ends.withColumn("goes_on", goes_on)
     ends = ends.withColumns({"new_runs": F.expr("runs - int(goes_on)"), "start_new": F.expr("if(goes_on, start_2, start_1)")})
     shifts = ends.select(
         F.col("slice").alias("its_slice"), F.col("key").alias("its_key"),
         (F.coalesce(F.sum("new_runs").over(before), F.lit(0)) - F.col("goes_on").cast("int")).alias("shift"),
         F.min("start_new").over(after).alias("later"),
-    )
-    placed = parts.join(shifts, (F.col("slice") == F.col("its_slice")) & (F.col("key") == F.col("its_key")), "left")
-    placed = placed.select("key", (F.col("run") + F.coalesce("shift", F.lit(0))).alias("version"), "state", "start", F.coalesce("next", "later").alias("next"), "rows")
-    whole = placed.groupBy("key", "version").agg(
+    ).checkpoint()
+    # At most two rows for each slice. Only runs of these keys can go on in another slice; all others stay where they are.
+    shifts = F.broadcast(shifts)
+    inside = parts.join(shifts, F.col("key") == F.col("its_key"), "left_anti").select("key", F.col("run").alias("version"), "state", "start", "next", "rows")
+    placed = parts.join(shifts, (F.col("slice") == F.col("its_slice")) & (F.col("key") == F.col("its_key")))
+    placed = placed.select("key", (F.col("run") + F.col("shift")).alias("version"), "state", "start", F.coalesce("next", "later").alias("next"), "rows")
+    joined = placed.groupBy("key", "version").agg(
         F.min_by("state", "start").alias("state"), F.min("start").alias("start"), F.max("next").alias("next"), F.sum("rows").alias("rows")
     )
+    whole = inside.unionByName(joined)
     return whole.select(
         F.col("key").alias(key), F.col("version").cast("bigint").alias("version"), "state.*",
         F.col("start").getField(order[0]).alias("valid_from"), F.col("next").getField(order[0]).alias("valid_to"), "rows",

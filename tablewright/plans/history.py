@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.history import state_periods
 from tablewright.plans.cleaning import feed_fields, mark_feed, repair, validated
 from tablewright.plans.staging import accepted, typed_rows
+from tablewright.sources.workspace import checkpoint_root
 from tablewright.spec import EMPLOYEE_SPEC, FeedSpec
 
 STATE_COLUMNS = (
@@ -35,13 +36,14 @@ def monthly_workforce(history: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> Dat
     What counts is each employee's state at the end of the month. Only the
     months in which an employee changes are looked at: each adds to and takes
     from its departments, and running totals over the months give the state.
+    The history is read once.
     """
-    month = F.trunc("valid_from", "month").alias("month")
-    last = history.groupBy(spec.key, month).agg(F.max_by(F.struct(spec.category, "salary"), "version").alias("now"), F.max("version").alias("version"))
-    # The state before is the last version of an earlier month, so the one before this month's first.
-    firsts = history.groupBy(spec.key, month).agg(F.min("version").alias("first"))
-    before = history.select(F.col(spec.key).alias("__key"), (F.col("version") + 1).alias("__next"), F.struct(spec.category, "salary").alias("was"))
-    changes = last.join(firsts, [spec.key, "month"]).join(before, (F.col(spec.key) == F.col("__key")) & (F.col("first") == F.col("__next")), "left")
+    checkpoint_root(history.sparkSession)
+    month = F.trunc("valid_from", "month")
+    # A version that still holds when its month ends; an employee has at most one a month.
+    at_end = F.col("valid_to").isNull() | ~month.eqNullSafe(F.trunc("valid_to", "month"))
+    states = history.where(at_end).select(spec.key, "version", month.alias("month"), F.struct(spec.category, "salary").alias("now"))
+    changes = states.withColumn("was", F.lag("now").over(Window.partitionBy(spec.key).orderBy("version")))
     pay = lambda s: F.coalesce(F.col(f"{s}.salary"), F.lit(0)).cast("decimal(22,2)")
     moved = F.col("was").isNotNull() & (F.col(f"was.{spec.category}") != F.col(f"now.{spec.category}"))
     new = F.col("was").isNull()
@@ -51,7 +53,8 @@ def monthly_workforce(history: DataFrame, spec: FeedSpec = EMPLOYEE_SPEC) -> Dat
         F.struct(F.col(f"was.{spec.category}").alias("department"), F.lit(-1).alias("change"), (-pay("was")).cast("decimal(22,2)").alias("pay"), F.lit(0).cast("bigint").alias("joined"), F.lit(0).cast("bigint").alias("moved_in"), one(moved).alias("moved_out")),
     ))).where("department is not null")
     sums = steps.groupBy("month", "department").agg(*[F.sum(c).alias(c) for c in ("change", "pay", "joined", "moved_in", "moved_out")])
-    months = history.agg(F.trunc(F.min("valid_from"), "month").alias("a"), F.trunc(F.max("valid_from"), "month").alias("b")).where("a is not null")
+    sums = sums.checkpoint()  # one row for each month and department
+    months = sums.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a is not null")
     months = months.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
     every = months.select("month", F.explode(F.array(*map(F.lit, spec.allowed))).alias("department"))
     so_far = Window.partitionBy("department").orderBy("month")  # one row a month

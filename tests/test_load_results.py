@@ -11,6 +11,7 @@ import pytest
 
 from tablewright.jobs import changes, cleaning, loading, profiling
 from tablewright.plans.file_loads import strict_file_load
+from tablewright.plans.history import monthly_workforce
 from tablewright.plans.publish import latest_version, read_published
 from tablewright.spec import FEED_COLUMNS, NUMERIC_COLUMNS
 
@@ -98,6 +99,16 @@ def test_monthly_workforce(spark, odd_dir, feed):
     assert set(_rows(changes.monthly_workforce(spark, odd_dir))) == wanted
 
 
+def test_monthly_workforce_reads_the_history_once(spark, odd_dir, tmp_path, monkeypatch):
+    changes.employee_history(spark, odd_dir).write.parquet(f"{tmp_path}/history")
+    plans, store = [], type(spark.range(0)).checkpoint
+    note = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df, *a, **b: (note(df), store(df, *a, **b))[1])
+    note(monthly_workforce(spark.read.parquet(f"{tmp_path}/history")))
+    assert sum(p.count("FileScan parquet") for p in plans) == 1
+    assert sum(p.count("hashpartitioning(employee_id") for p in plans) == 1
+
+
 def test_strict_file_load(spark, odd_dir, feed, tmp_path):
     files = defaultdict(list)
     for row in sorted(feed, key=lambda r: r["load_id"]):

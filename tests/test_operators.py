@@ -175,3 +175,27 @@ def test_duplicates_of_rows_and_keys_in_one_pass(spark):
         found = duplicate_count(df, ["k", "v"], key="k").first()
         assert tuple(found) == (duplicate_count(df, ["k", "v"]).first()[0], duplicate_count(df, ["k"]).first()[0])
     assert tuple(duplicate_count(rows, ["k", "v"], key="k").first()) == (3, 5)
+
+
+def test_periods_of_a_key_that_fills_most_slices(spark):
+    from tablewright.operators.history import state_periods
+
+    random.seed(5)
+    states = [None, "a", "a", "a", "b"]
+    rows = [(k, t, random.choice(states) if t % 50 < 9 else "a") for k, n in ((1, 3), (2, 900), (3, 40), (4, 1)) for t in range(n)]
+    wanted = []
+    for k, t, v in rows:
+        if wanted and wanted[-1][0] == k and wanted[-1][2] == v:
+            wanted[-1][5] += 1
+            continue
+        same = wanted and wanted[-1][0] == k
+        if same:
+            wanted[-1][4] = t
+        wanted.append([k, wanted[-1][1] + 1 if same else 1, v, t, None, 1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = state_periods(spark.createDataFrame(rows, "k int, t int, v string").repartition(5), "k", ["t"], ["v"])
+        assert sorted(map(list, found.collect()), key=lambda r: r[:2]) == wanted
+        assert not state_periods(spark.createDataFrame([], "k int, t int, v string"), "k", ["t"], ["v"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
