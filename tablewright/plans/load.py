@@ -105,7 +105,7 @@ def staging_refresh(
     tables = normalize(rows, spec, compat=compat, win=win)
     out = dict(tables.published())
     out["quarantine"] = quarantine_rows(typed, spec)
-    return publish_version(spark, staging_root, out)
+    return publish_version(spark, staging_root, out, note_nulls=compat)
 
 
 def refresh_counts(spark: SparkSession, version: str) -> DataFrame:
@@ -145,14 +145,19 @@ def export_final_dataset(numbered: DataFrame, path: str, compat: bool = False) -
     return rows
 
 
-def export_tables(tables: dict[str, DataFrame], keys: dict[str, str], export_root: str, compat: bool = False) -> DataFrame:
+def export_tables(
+    tables: dict[str, DataFrame], keys: dict[str, str], export_root: str, compat: bool = False,
+    null_columns: dict[str, list[str]] | None = None,
+) -> DataFrame:
     """Write each table as a CSV sorted by its key; return per-table
-    (table_name, row_count, min_key, max_key), taken while it is written."""
+    (table_name, row_count, min_key, max_key), taken while it is written.
+
+    In compat mode a table's ``null_columns``, where given, save a pass over it."""
     spark = next(iter(tables.values())).sparkSession
     reports = []
     for name, df in tables.items():
         key = keys[name]
-        out = integers_with_nulls_as_double(df) if compat else df
+        out = integers_with_nulls_as_double(df, (null_columns or {}).get(name)) if compat else df
         seen = write_sorted_csv(out, f"{export_root.rstrip('/')}/{name}", [key], {
             "row_count": F.count(F.lit(1)),
             "min_key": F.min(key).cast("bigint"),
@@ -185,7 +190,8 @@ def employee_elt(spark: SparkSession, feed: DataFrame, dest: str, spec: FeedSpec
     quality_report(raw, spec).write.mode("errorifexists").parquet(f"{raw_version}/quality_report")
     version = staging_refresh(spark, raw, f"{dest}/staging", spec, compat=compat)
     published = {n: read_published(spark, f"{dest}/staging", n, version) for n in STAGING_KEYS}
-    export_tables(published, STAGING_KEYS, f"{version}/export", compat=compat)
+    nulls = {r["table_name"]: r["null_columns"] for r in manifest_of(spark, version).collect()} if compat else None
+    export_tables(published, STAGING_KEYS, f"{version}/export", compat=compat, null_columns=nulls)
     numbered = final_dataset(published["employees"], published["departments"],
                              published["sales_metrics"], published["support_metrics"])
     export_final_dataset(numbered, f"{version}/export/final_dataset", compat=compat)

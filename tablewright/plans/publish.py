@@ -19,22 +19,28 @@ MANIFEST = "_manifest"
 
 
 def publish_version(
-    spark: SparkSession, root: str, tables: dict[str, DataFrame], extra: dict | None = None, partition_by: tuple[str, ...] = ()
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], extra: dict | None = None, partition_by: tuple[str, ...] = (),
+    note_nulls: bool = False,
 ) -> str:
     """Write ``tables`` under a new version of ``root``, in folders by ``partition_by``; return the version path.
 
     Row counts are observed while each table is written (one pass per table,
-    no re-read); the manifest, one row per table, is written last.
+    no re-read); the manifest, one row per table, is written last. With
+    ``note_nulls`` it lists the columns that hold a NULL as ``null_columns``.
     """
     version = f"{root.rstrip('/')}/{new_version_name()}"
     counts = []
     for name, df in tables.items():
         seen = Observation(f"publish_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{version}/{name}")
-        counts.append((name, int(seen.get["rows"])))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
+        nulls = {f"null:{c}": c for c in df.columns} if note_nulls else {}
+        figures = [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(k) for k, c in nulls.items()]]
+        df.observe(seen, *figures).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{version}/{name}")
+        counts.append((name, int(seen.get["rows"]), [c for k, c in nulls.items() if seen.get[k]]))
+    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint, null_columns array<string>").withColumn(
         "version", F.lit(version)
     )
+    if not note_nulls:
+        manifest = manifest.drop("null_columns")
     for k, v in (extra or {}).items():
         manifest = manifest.withColumn(k, F.lit(v))
     manifest.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")

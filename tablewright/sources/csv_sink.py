@@ -42,14 +42,17 @@ def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str], figures: dic
     return seen.get
 
 
-def integers_with_nulls_as_double(df: DataFrame) -> DataFrame:
+def integers_with_nulls_as_double(df: DataFrame, null_columns: Sequence[str] | None = None) -> DataFrame:
     """Integer columns holding a NULL printed as doubles (``3.0``), as a
-    dataframe-library export would; one pass computes which columns qualify."""
+    dataframe-library export would. ``null_columns`` are the columns that hold
+    one; where that is not known, one pass finds them."""
     ints = [f.name for f in df.schema.fields if isinstance(f.dataType, (IntegerType, LongType, ShortType))]
     if not ints:
         return df
-    flags = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in ints]).first()
-    widen = [c for c in ints if flags[c] == 1]
+    if null_columns is None:
+        flags = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in ints]).first()
+        null_columns = [c for c in ints if flags[c] == 1]
+    widen = [c for c in ints if c in null_columns]
     return df.withColumns({c: F.col(c).cast("double") for c in widen})
 
 

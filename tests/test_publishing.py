@@ -174,3 +174,40 @@ def test_export_report_comes_from_the_written_rows(spark):
         report = export_tables(tables, dict.fromkeys(tables, "id"), f"{path}/csv-{compat}", compat=compat)
         assert sorted(map(tuple, report.collect())) == [("none", 0, None, None), ("some", 4, 1, 3)]
         assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compat_export_knows_null_columns_from_the_manifest(spark, monkeypatch):
+    from tablewright.plans.load import export_tables
+    from tablewright.plans.publish import manifest_of
+
+    root = tempfile.mkdtemp(prefix="nulls-")
+    full = spark.createDataFrame([(1, 5, "a"), (2, 6, None)], "id int, age int, name string")
+    tables = {"full": full, "gaps": full.withColumn("age", F.when(F.col("id") == 2, F.col("age"))), "none": full.limit(0)}
+    version = publish_version(spark, root, tables, note_nulls=True)
+    nulls = {r["table_name"]: r["null_columns"] for r in manifest_of(spark, version).collect()}
+    assert nulls == {"full": ["name"], "gaps": ["age", "name"], "none": []}
+    assert "null_columns" not in manifest_of(spark, publish_version(spark, root, tables)).columns
+
+    text = lambda path: {name: sorted(r.value for r in spark.read.text(f"{path}/{name}").collect()) for name in tables}
+    export_tables(tables, dict.fromkeys(tables, "id"), f"{root}/looked", compat=True)
+    monkeypatch.setattr(type(full), "first", None)  # no pass that looks for NULLs
+    export_tables(tables, dict.fromkeys(tables, "id"), f"{root}/known", compat=True, null_columns=nulls)
+    assert text(f"{root}/known") == text(f"{root}/looked")
+    assert "2,6.0," in text(f"{root}/known")["gaps"]
+
+
+def test_compat_metrics_shuffle_only_their_columns(spark, odd_dir):
+    from tablewright.plans.cleaning import clean_records
+    from tablewright.plans.staging import normalize, typed_rows
+
+    typed = typed_rows(clean_records(read_table(spark, odd_dir, "hr_feed"), compat=True)).checkpoint()
+    tables = normalize(typed, compat=True)
+    for table, measure in ((tables.sales_metrics, "total_sales"), (tables.support_metrics, "support_rating")):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        chosen = next(line for line in plan.splitlines() if "partial_min" in line)
+        assert measure in chosen and "country" not in chosen and "name" not in chosen
+        first = {}
+        for r in typed.where(F.size("violations") == 0).orderBy("load_id").collect():
+            if r["department"] == {"total_sales": "Sales", "support_rating": "Support"}[measure]:
+                first.setdefault(r["employee_id"], r[measure])
+        assert sorted(map(tuple, table.collect())) == sorted(first.items())
